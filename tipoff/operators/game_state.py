@@ -39,11 +39,15 @@ def game_status_changes(schedule: DataFrame) -> DataFrame:
 
 
 def snapshot_game_rows(snapshot_rows: DataFrame) -> DataFrame:
-    """One row per (sport, game_id, snapshot): its listings and one listed state."""
+    """One row per (sport, game_id, snapshot): its listings and its state.
+
+    Where the listings of a game disagree on a column, the greatest listed
+    value is kept, so that merging is deterministic.
+    """
     return snapshot_rows.groupBy("sport", "game_id", "snapshot_ts").agg(
-        F.any_value("season").alias("season"),
+        F.max("season").alias("season"),
         F.count(F.lit(1)).cast("int").alias("listings"),
-        *[F.any_value(c).alias(c) for c in STATE_COLUMNS],
+        *[F.max(c).alias(c) for c in STATE_COLUMNS],
     ).select(*CURRENT_COLUMNS)
 
 

@@ -25,7 +25,7 @@ SCOPE = ("sport", "group_id")
 def latest_schedule_snapshot(schedule: DataFrame, scope: Sequence[str] = ("sport", "season")) -> DataFrame:
     """Rows of each scope's greatest ``snapshot_ts``, unchanged, repeats kept."""
     newest = schedule.groupBy(*scope).agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return schedule.join(newest, [*scope, "snapshot_ts"], "left_semi")
+    return schedule.join(newest, [*scope, "snapshot_ts"], "left_semi").select(*schedule.columns)
 
 
 def decodable_documents(feed: DataFrame) -> DataFrame:
