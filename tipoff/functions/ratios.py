@@ -1,11 +1,11 @@
 """Win ratios.
 
 A ratio of two counts is 0.0 exactly when its denominator is 0; any other
-denominator gives the true quotient.  Rounded ratios round the exact
-fraction (not its binary approximation) to a number of decimal places, a
-tie of exactly one half going to the even digit, so 1/16 gives 0.062 and
-3/16 gives 0.188.  The rounding is done in integer arithmetic and only the
-final quotient becomes a double, the nearest one to the decimal.
+denominator gives the quotient in double precision.  Rounded ratios scale
+that quotient by ``10**places``, round half to even and scale back, so
+1/16 gives 0.062, 3/16 gives 0.188 and 203/400 gives 0.507 (the double
+nearest 203/400 lies just below 0.5075).  ``rint`` is Java's
+round-half-even, and the whole expression stays inside generated code.
 """
 
 from __future__ import annotations
@@ -27,17 +27,12 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 3) -> Column:
-    """Ratio of two non-negative integer counts rounded half to even.
+def round_half_even(value: Column | str, places: int = 3) -> Column:
+    """Round a double to ``places`` decimals: scale, round half to even, unscale."""
+    scale = float(10 ** places)
+    return F.rint(_col(value) * F.lit(scale)) / F.lit(scale)
 
-    ``q, r = divmod(numerator * 10**places, denominator)``; the result is
-    ``q`` plus one when ``2r`` exceeds the denominator, or equals it and
-    ``q`` is odd, divided by ``10**places``.
-    """
-    scale = 10 ** places
-    num = _col(numerator).cast("long") * F.lit(scale)
-    den = _col(denominator).cast("long")
-    rem = F.pmod(num, den)
-    quot = ((num - rem) / den).cast("long")
-    bump = F.when((rem * 2 > den) | ((rem * 2 == den) & (F.pmod(quot, F.lit(2)) == 1)), 1).otherwise(0)
-    return F.when(den == 0, F.lit(0.0)).otherwise((quot + bump) / F.lit(float(scale)))
+
+def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 3) -> Column:
+    """:func:`safe_ratio` rounded half to even to ``places`` decimals."""
+    return round_half_even(safe_ratio(numerator, denominator), places)
