@@ -85,9 +85,12 @@ def board_columns() -> list[Column]:
 def flatten_documents(decoded: DataFrame, carry: tuple[str, ...] = ("doc_id", "sport")) -> DataFrame:
     """Scoreboard rows of decodable documents: ``carry``, positions, seven columns.
 
+    A document that is not decodable has a null ``doc`` and so gives no
+    rows.  No filter on the decode result is applied here: Catalyst would
+    push it below a repartition into the scan, and the decoding with it.
     Redeliveries are not removed here.
     """
-    comps = unnest_competitions(decoded.where("decodable"), carry)
+    comps = unnest_competitions(decoded, carry)
     return comps.select(*carry, *POSITION_COLUMNS, *board_columns())
 
 

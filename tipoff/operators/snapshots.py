@@ -29,9 +29,14 @@ def latest_schedule_snapshot(schedule: DataFrame, scope: Sequence[str] = ("sport
 
 
 def decodable_documents(feed: DataFrame) -> DataFrame:
-    """Metadata of decodable documents, one row per doc_id, body dropped."""
-    docs = decode_feed(feed).where("decodable").select(*DOC_COLUMNS, "event_count")
-    return distinct_documents(docs, [*DOC_COLUMNS, "event_count"])
+    """Metadata of decodable documents, one row per doc_id, body dropped.
+
+    The filter follows the per-doc_id aggregate so that it cannot be pushed
+    below it: decoding stays where the feed's partitioning put it.
+    """
+    docs = decode_feed(feed).select(*DOC_COLUMNS, "decodable", "event_count")
+    return (distinct_documents(docs, [*DOC_COLUMNS, "decodable", "event_count"])
+            .where("decodable").drop("decodable"))
 
 
 def latest_documents(docs: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:

@@ -14,14 +14,14 @@ from tipoff.operators import scoreboard as sb
 from tipoff.operators.snapshots import (decodable_documents, latest_documents,
                                         latest_schedule_snapshot, latest_snapshot)
 from tipoff.session import read_table, table_path
-from tipoff.sources.feed import decode_feed, distinct_documents
+from tipoff.sources.feed import decode_feed, distinct_documents, read_feed
 from tipoff.sources.schedule import read_schedule
 
 SCOPE = ["sport", "group_id"]
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scoreboard_feed")
+    return read_feed(spark, table_path(tables_dir, "scoreboard_feed"))
 
 
 def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,8 +32,7 @@ def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _distinct_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = decode_feed(feed(spark, tables_dir)).where("decodable")
-    return decoded
+    return decode_feed(feed(spark, tables_dir))
 
 
 def unnest_competitions_report(spark: SparkSession, tables_dir: str) -> DataFrame:

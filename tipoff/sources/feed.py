@@ -21,7 +21,7 @@ counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +84,26 @@ def _bad_scalars(doc: Column) -> Column:
     return F.exists(_varray(doc, "$.events"), event_bad)
 
 
+# A read field whose merged variant type is one of these may hold a value that
+# is neither a string nor a number; only then are the fields checked one by one.
+_SUSPECT = r"\b(id|homeAway|score|shortDetail|description): (BOOLEAN|OBJECT|ARRAY|VARIANT)"
+
+
+def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read landed feed rows, spread by doc_id when the files give few splits.
+
+    Decoding is CPU work per document.  A landing of a few large files scans
+    as few partitions, so such a scan is hash-partitioned by doc_id to the
+    cluster's parallelism; redeliveries then share a partition and the
+    later per-doc_id deduplication needs no second shuffle.
+    """
+    raw = spark.read.parquet(*paths)
+    parallelism = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < parallelism:
+        raw = raw.repartition(parallelism, "doc_id")
+    return raw
+
+
 def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the typed document), ``reason`` (null when decodable),
     ``decodable`` and ``event_count`` to each landed feed row.
@@ -100,7 +120,9 @@ def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     reason = (F.when(text.isNull(), F.lit("null_body"))
               .when(variant.isNull(), F.lit("not_json"))
               .when(~F.schema_of_variant(variant).startswith("OBJECT"), F.lit("not_object"))
-              .when(F.col("_parsed")[CORRUPT].isNotNull() | _bad_scalars(variant), F.lit("wrong_type")))
+              .when(F.col("_parsed")[CORRUPT].isNotNull(), F.lit("wrong_type"))
+              .when(F.schema_of_variant(variant).rlike(_SUSPECT) & _bad_scalars(variant),
+                    F.lit("wrong_type")))
     decoded = feed.withColumn("_parsed", parsed).withColumn("reason", reason)
     return (decoded
             .withColumn("decodable", F.col("reason").isNull())
