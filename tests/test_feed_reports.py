@@ -208,3 +208,15 @@ def test_arrival_lag_ranks(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(lags) if math.isclose(v, r[col])]
             assert any(abs(k - target) <= slack for k in ranks), (sport, col)
+
+
+def test_scoreboard_with_names(spark, folder):
+    import pandas as pd
+    tables, _, docs = folder
+    teams = pd.read_parquet(os.path.join(tables, "teams.parquet"))
+    names = {str(int(t)): n for t, n in zip(teams["team_id"], teams["display_name"])}
+    best = ref.latest_per_scope(docs, group_filter=10)
+    want = [{**r, "home_name": names.get(r["home_team_id"]), "away_name": names.get(r["away_team_id"])}
+            for r in _board_rows({d["doc_id"]: d for d in best.values()}, ("sport",))]
+    got = jobs.scoreboard_with_names(spark, tables)
+    assert _rows(got) == _expected(want, got.columns)

@@ -31,20 +31,33 @@ def completed_sides(schedule: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return side("home", "away", True).unionByName(side("away", "home", False))
 
 
-def team_game_log(schedule: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each team's completed games in date order, numbered from 1 per season.
-
-    The numbering is a window over one team's season (a few dozen games for a
-    real team).  The catch-all opponent id gathers many games; its window is
-    sorted with spilling like any other, without collecting the group.
+def number_games(sides: DataFrame, keys: tuple[str, ...] = (*SEASON, "team_id")) -> DataFrame:
+    """Add ``game_number``: each group's rows counted from 1 by (game_date, game_id).
+
+    A group can hold a large share of all rows (the catch-all opponent id),
+    so it is numbered in day buckets.  Rows per (group, day) are counted with
+    a partial aggregate; a running sum over a group's days (one row per day)
+    gives each day's offset; rows are then numbered within (group, day), a
+    window no larger than one day's games of one team.
     """
+    day = F.date_trunc("day", "game_date")
+    rows = sides.withColumn("_day", day)
+    per_day = rows.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_day").orderBy("game_date", "game_id")
+    return (rows.join(offsets, [*keys, "_day"])
+            .withColumn("game_number", (F.col("_offset") + F.row_number().over(within)).cast("int"))
+            .drop("_day", "_offset"))
+
+
+def team_game_log(schedule: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each team's completed games in date order, numbered from 1 per season."""
     sides = completed_sides(schedule)
     names = teams.select(F.col("team_id").alias("opponent_id"), F.col("display_name").alias("opponent_name"))
-    order = Window.partitionBy(*SEASON, "team_id").orderBy("game_date", "game_id")
-    return (sides.join(names, "opponent_id", "left")
-            .select(*SEASON, "team_id", F.row_number().over(order).alias("game_number"), "game_id",
-                    "game_date", "opponent_id", "opponent_name", "is_home", "team_score",
-                    "opponent_score",
+    return (number_games(sides).join(names, "opponent_id", "left")
+            .select(*SEASON, "team_id", "game_number", "game_id", "game_date", "opponent_id",
+                    "opponent_name", "is_home", "team_score", "opponent_score",
                     F.when(F.col("won"), F.lit("W")).otherwise(F.lit("L")).alias("result")))
 
 
