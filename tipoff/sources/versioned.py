@@ -54,3 +54,19 @@ def write_next(df: DataFrame, root: str) -> int:
     v = (latest_version(spark, root) or 0) + 1
     df.write.mode("overwrite").parquet(version_path(root, v))
     return v
+
+
+def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The greatest committed ``batch_id=<n>`` folder below ``root`` with n < batch_id."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch_id=")):
+            continue
+        n = int(name.split("=", 1)[1])
+        if n < batch_id and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            best = n if best is None or n > best else best
+    return best

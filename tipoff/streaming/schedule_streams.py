@@ -30,7 +30,8 @@ def _batch_path(root: str, batch_id: int) -> str:
 def refresh_standings(stream: DataFrame, store_dir: str, checkpoint: str, conference_id: int = 10) -> None:
     """Keep each sport and season's standings for its newest snapshot.
 
-    Each micro-batch adds its partial team totals to ``totals/`` and its
+    Each micro-batch adds its partial team totals to ``totals/`` (partitioned
+    by snapshot) and its
     snapshot keys to ``snapshots/``; totals are sums, so rows of one snapshot
     may arrive over any number of batches.  The standings of every sport and
     season the batch touched are then rebuilt from the stored totals of that
@@ -45,14 +46,18 @@ def refresh_standings(stream: DataFrame, store_dir: str, checkpoint: str, confer
         spark = batch.sparkSession
         games = scan_schedule(batch)
         rows = st.team_games(st.game_columns(st.completed_games(games), KEYS), KEYS)
-        st.team_totals(rows, KEYS).write.mode("overwrite").parquet(_batch_path(totals_dir, batch_id))
+        (st.team_totals(rows, KEYS).withColumn("snapshot_id", F.unix_micros("snapshot_ts"))
+         .write.mode("overwrite").partitionBy("snapshot_id").parquet(_batch_path(totals_dir, batch_id)))
         batch.select(*KEYS).distinct().write.mode("overwrite").parquet(_batch_path(snaps_dir, batch_id))
         touched = spark.read.parquet(_batch_path(snaps_dir, batch_id)).select("sport", "season").distinct()
         snaps = spark.read.parquet(snaps_dir).where(F.col("batch_id") <= batch_id)
         newest = (snaps.join(touched, ["sport", "season"], "left_semi")
                   .groupBy("sport", "season").agg(F.max("snapshot_ts").alias("snapshot_ts")))
+        # Totals are partitioned by snapshot; the semi join with the newest
+        # snapshots prunes the scan to their folders.
+        newest_ids = newest.withColumn("snapshot_id", F.unix_micros("snapshot_ts"))
         totals = (spark.read.parquet(totals_dir).where(F.col("batch_id") <= batch_id)
-                  .join(newest, KEYS, "left_semi")
+                  .join(newest_ids, [*KEYS, "snapshot_id"], "left_semi")
                   .where(F.col("conference_id") == F.lit(conference_id))
                   .groupBy(*KEYS, "team_id", "conference_id")
                   .agg(*[F.sum(c).alias(c) for c in st.COUNT_COLUMNS]))
