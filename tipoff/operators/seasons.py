@@ -221,3 +221,70 @@ def team_conference_changes(schedule: DataFrame) -> DataFrame:
         (F.size("conference_ids") > 0) & (F.size("previous_ids") > 0)
         & (F.col("conference_ids") != F.col("previous_ids")))
     return joined.where(changed).select(*SEASON, "team_id", "conference_ids", "previous_ids")
+
+
+def rpi_ratings(schedule: DataFrame) -> DataFrame:
+    """Rating percentage index per team and season, ranked from 1.
+
+    ``rpi = 0.25 wp + 0.5 owp + 0.25 oowp`` over completed sides (repeated
+    rows count again, a side wins when its own flag is true):
+
+    * ``wp``: the team's wins over its games;
+    * ``owp``: over the team's sides, the mean of the opponent's win ratio
+      with the opponent's games against this team left out (0.0 when none
+      are left);
+    * ``oowp``: over the team's sides, the mean of the opponent's ``owp``.
+
+    Team and pair totals are aggregates with map-side combining; the sides
+    then meet them in equi-joins on the opponent, where the totals side has
+    one row per team (or team pair) and adaptive execution decides whether
+    to broadcast it.
+    """
+    sides = completed_sides(schedule).select(*SEASON, "team_id", "opponent_id", "won")
+    team = sides.groupBy(*SEASON, "team_id").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
+    pair = sides.groupBy(*SEASON, "team_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("pair_games"), F.count_if("won").alias("pair_wins"))
+    opp_total = team.select(*SEASON, F.col("team_id").alias("opponent_id"),
+                            F.col("games").alias("o_games"), F.col("wins").alias("o_wins"))
+    opp_vs_me = pair.select(*SEASON, F.col("team_id").alias("opponent_id"),
+                            F.col("opponent_id").alias("team_id"),
+                            F.col("pair_games").alias("ovm_games"), F.col("pair_wins").alias("ovm_wins"))
+    left_games = F.col("o_games") - F.col("ovm_games")
+    ratio = F.when(left_games == 0, F.lit(0.0)).otherwise(
+        (F.col("o_wins") - F.col("ovm_wins")).cast("double") / left_games.cast("double"))
+    owp = (sides.join(opp_total, [*SEASON, "opponent_id"])
+           .join(opp_vs_me, [*SEASON, "opponent_id", "team_id"])
+           .groupBy(*SEASON, "team_id").agg(F.avg(ratio).alias("owp")))
+    opp_owp = owp.select(*SEASON, F.col("team_id").alias("opponent_id"), F.col("owp").alias("o_owp"))
+    oowp = (sides.join(opp_owp, [*SEASON, "opponent_id"])
+            .groupBy(*SEASON, "team_id").agg(F.avg("o_owp").alias("oowp")))
+    wp = F.col("wins").cast("double") / F.col("games").cast("double")
+    rated = (team.join(owp, [*SEASON, "team_id"]).join(oowp, [*SEASON, "team_id"])
+             .select(*SEASON, "team_id", "games", "wins", wp.alias("wp"), "owp", "oowp")
+             .withColumn("rpi", F.lit(0.25) * F.col("wp") + F.lit(0.5) * F.col("owp")
+                         + F.lit(0.25) * F.col("oowp")))
+    order = Window.partitionBy(*SEASON).orderBy(F.desc("rpi"), "team_id")
+    return rated.withColumn("rank", F.row_number().over(order))
+
+
+PYTHAGOREAN_EXPONENT = 13.91  # the exponent commonly used for basketball points
+
+
+def pythagorean_expectation(schedule: DataFrame, exponent: float = PYTHAGOREAN_EXPONENT) -> DataFrame:
+    """Expected win ratio from points scored and allowed, against the actual one.
+
+    Over completed sides with both scores: ``expected = 1 / (1 + (pa / pf) ** k)``
+    (0.0 when the team scored no points), and ``luck = win_ratio - expected``.
+    """
+    sides = completed_sides(schedule).where(
+        F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull())
+    totals = sides.groupBy(*SEASON, "team_id").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"),
+        F.sum("team_score").alias("points_for"), F.sum("opponent_score").alias("points_against"))
+    pf, pa = F.col("points_for").cast("double"), F.col("points_against").cast("double")
+    expected = F.when(pf == 0, F.lit(0.0)).otherwise(
+        F.lit(1.0) / (F.lit(1.0) + F.pow(pa / pf, F.lit(exponent))))
+    return (totals.withColumn("win_ratio", F.col("wins").cast("double") / F.col("games").cast("double"))
+            .withColumn("expected_win_ratio", expected)
+            .withColumn("luck", F.col("win_ratio") - F.col("expected_win_ratio")))

@@ -97,3 +97,11 @@ def approx_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def game_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return game_state.game_status_changes(schedule(spark, tables_dir))
+
+
+def rpi_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasons.rpi_ratings(current_schedule(spark, tables_dir))
+
+
+def pythagorean_expectation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasons.pythagorean_expectation(current_schedule(spark, tables_dir))
