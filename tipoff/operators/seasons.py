@@ -189,19 +189,17 @@ def head_to_head(schedule: DataFrame) -> DataFrame:
 def strength_of_schedule(schedule: DataFrame) -> DataFrame:
     """Mean overall win ratio of the opponents faced, per team and conference.
 
-    Team ratios are one row per team; they join the sides on the opponent id
-    (a shuffle join on a few hundred distinct keys per season, or a
-    broadcast when adaptive execution measures the ratio table as small).
+    The schedule is read once into per-pair totals (team, conference,
+    opponent); team ratios come from summing those, and the mean over sides
+    is a game-weighted sum over pairs.
     """
-    sides = completed_sides(schedule)
-    ratio = (sides.groupBy(*SEASON, "team_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if("won").alias("w"))
-             .select(*SEASON, F.col("team_id").alias("opponent_id"),
-                     (F.col("w") / F.col("n")).alias("opp_ratio")))
-    return (sides.join(ratio, [*SEASON, "opponent_id"], "left")
+    pairs = _pairs(schedule, ("conference_id",))
+    ratio = (pairs.groupBy(*SEASON, "team_id").agg(F.sum("games").alias("n"), F.sum("wins").alias("w"))
+             .select(*SEASON, F.col("team_id").alias("opponent_id"), (F.col("w") / F.col("n")).alias("r")))
+    return (pairs.join(ratio, [*SEASON, "opponent_id"], "left")
             .groupBy(*SEASON, "team_id", "conference_id")
-            .agg(F.count(F.lit(1)).alias("games"),
-                 F.avg(F.coalesce("opp_ratio", F.lit(0.0))).alias("opp_win_ratio")))
+            .agg(F.sum("games").alias("games"),
+                 (F.sum(F.col("games") * F.coalesce("r", F.lit(0.0))) / F.sum("games")).alias("opp_win_ratio")))
 
 
 def team_conference_changes(schedule: DataFrame) -> DataFrame:
@@ -223,6 +221,15 @@ def team_conference_changes(schedule: DataFrame) -> DataFrame:
     return joined.where(changed).select(*SEASON, "team_id", "conference_ids", "previous_ids")
 
 
+def _pairs(schedule: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Completed sides reduced to one row per (season, team, [extra], opponent):
+    games and wins.  Every later step of a rating joins this table, whose size
+    is bounded by the square of the number of teams, not by the games."""
+    return (completed_sides(schedule)
+            .groupBy(*SEASON, "team_id", *extra, "opponent_id")
+            .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")))
+
+
 def rpi_ratings(schedule: DataFrame) -> DataFrame:
     """Rating percentage index per team and season, ranked from 1.
 
@@ -235,36 +242,33 @@ def rpi_ratings(schedule: DataFrame) -> DataFrame:
       are left);
     * ``oowp``: over the team's sides, the mean of the opponent's ``owp``.
 
-    Team and pair totals are aggregates with map-side combining; the sides
-    then meet them in equi-joins on the opponent, where the totals side has
-    one row per team (or team pair) and adaptive execution decides whether
-    to broadcast it.
+    The schedule is read once, into per-pair totals; the means over sides are
+    game-weighted sums over pairs.  Ties in the index rounded to 9 decimals
+    are ranked by team id.
     """
-    sides = completed_sides(schedule).select(*SEASON, "team_id", "opponent_id", "won")
-    team = sides.groupBy(*SEASON, "team_id").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
-    pair = sides.groupBy(*SEASON, "team_id", "opponent_id").agg(
-        F.count(F.lit(1)).alias("pair_games"), F.count_if("won").alias("pair_wins"))
-    opp_total = team.select(*SEASON, F.col("team_id").alias("opponent_id"),
-                            F.col("games").alias("o_games"), F.col("wins").alias("o_wins"))
-    opp_vs_me = pair.select(*SEASON, F.col("team_id").alias("opponent_id"),
-                            F.col("opponent_id").alias("team_id"),
-                            F.col("pair_games").alias("ovm_games"), F.col("pair_wins").alias("ovm_wins"))
-    left_games = F.col("o_games") - F.col("ovm_games")
-    ratio = F.when(left_games == 0, F.lit(0.0)).otherwise(
-        (F.col("o_wins") - F.col("ovm_wins")).cast("double") / left_games.cast("double"))
-    owp = (sides.join(opp_total, [*SEASON, "opponent_id"])
-           .join(opp_vs_me, [*SEASON, "opponent_id", "team_id"])
-           .groupBy(*SEASON, "team_id").agg(F.avg(ratio).alias("owp")))
+    pairs = _pairs(schedule)
+    team = pairs.groupBy(*SEASON, "team_id").agg(F.sum("games").alias("n"), F.sum("wins").alias("w"))
+    opp = team.select(*SEASON, F.col("team_id").alias("opponent_id"), F.col("n").alias("o_n"),
+                      F.col("w").alias("o_w"))
+    back = pairs.select(*SEASON, F.col("team_id").alias("opponent_id"), F.col("opponent_id").alias("team_id"),
+                        F.col("games").alias("back_n"), F.col("wins").alias("back_w"))
+    left = F.col("o_n") - F.col("back_n")
+    ratio = F.when(left == 0, F.lit(0.0)).otherwise((F.col("o_w") - F.col("back_w")) / left)
+    owp = (pairs.join(opp, [*SEASON, "opponent_id"]).join(back, [*SEASON, "team_id", "opponent_id"])
+           .groupBy(*SEASON, "team_id")
+           .agg((F.sum(F.col("games") * ratio) / F.sum("games")).alias("owp")))
     opp_owp = owp.select(*SEASON, F.col("team_id").alias("opponent_id"), F.col("owp").alias("o_owp"))
-    oowp = (sides.join(opp_owp, [*SEASON, "opponent_id"])
-            .groupBy(*SEASON, "team_id").agg(F.avg("o_owp").alias("oowp")))
-    wp = F.col("wins").cast("double") / F.col("games").cast("double")
+    oowp = (pairs.join(opp_owp, [*SEASON, "opponent_id"]).groupBy(*SEASON, "team_id")
+            .agg((F.sum(F.col("games") * F.col("o_owp")) / F.sum("games")).alias("oowp")))
+    wp = F.col("w") / F.col("n")
     rated = (team.join(owp, [*SEASON, "team_id"]).join(oowp, [*SEASON, "team_id"])
-             .select(*SEASON, "team_id", "games", "wins", wp.alias("wp"), "owp", "oowp")
+             .select(*SEASON, "team_id", F.col("n").alias("games"), F.col("w").alias("wins"),
+                     wp.alias("wp"), "owp", "oowp")
              .withColumn("rpi", F.lit(0.25) * F.col("wp") + F.lit(0.5) * F.col("owp")
                          + F.lit(0.25) * F.col("oowp")))
-    order = Window.partitionBy(*SEASON).orderBy(F.desc("rpi"), "team_id")
+    # Ranks compare the index at 9 decimals, so that sums taken in another
+    # order cannot swap teams whose indexes differ only in the last bits.
+    order = Window.partitionBy(*SEASON).orderBy(F.desc(F.round("rpi", 9)), "team_id")
     return rated.withColumn("rank", F.row_number().over(order))
 
 

@@ -34,4 +34,4 @@ r AS (
     0.25 * (t.wins / t.games) + 0.5 * o.owp + 0.25 * oo.oowp AS rpi
   FROM t JOIN o USING (sport, season, team_id) JOIN oo USING (sport, season, team_id)
 )
-SELECT *, CAST(row_number() OVER (PARTITION BY sport, season ORDER BY rpi DESC, team_id) AS INTEGER) AS rank FROM r
+SELECT *, CAST(row_number() OVER (PARTITION BY sport, season ORDER BY round(rpi, 9) DESC, team_id) AS INTEGER) AS rank FROM r
