@@ -10,7 +10,6 @@ import pytest
 
 from tests.compare import _norm, duckdb_rows
 from tests.conftest import data_root
-from tipoff.plans import feed_reports as fr
 from tipoff.plans import jobs
 from tipoff.plans import season_reports as sr
 from tipoff.plans import standings_reports as st

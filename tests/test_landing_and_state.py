@@ -8,10 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
 
-from tipoff.operators.game_state import merge_game_state
 from tipoff.plans.state_reports import merge_snapshots
 from tipoff.sources import landing, versioned
 from tipoff.sources.schedule import SCHEDULE_COLUMNS

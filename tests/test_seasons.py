@@ -9,7 +9,6 @@ import datetime as dt
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tipoff.operators import seasons
 

@@ -9,7 +9,6 @@ import datetime as dt
 import json
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tipoff.streaming import feed_streams as fs
 from tipoff.streaming import schedule_streams as ss

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import feed_checks
 from tipoff.operators import scoreboard as sb
-from tipoff.operators.snapshots import (decodable_documents, latest_documents,
-                                        latest_schedule_snapshot, latest_snapshot)
-from tipoff.session import read_table, table_path
+from tipoff.operators.snapshots import decodable_documents, latest_schedule_snapshot, latest_snapshot
+from tipoff.session import table_path
 from tipoff.sources.feed import decode_feed, distinct_documents, read_feed
 from tipoff.sources.schedule import read_schedule
 
@@ -31,24 +30,24 @@ def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_documents(decoded, decoded.columns)
 
 
-def _distinct_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_feed(feed(spark, tables_dir))
 
 
 def unnest_competitions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    comps = sb.unnest_competitions(_distinct_decoded(spark, tables_dir))
+    comps = sb.unnest_competitions(_decoded(spark, tables_dir))
     return comps.select("doc_id", "event_pos", "competition_pos", "sport", "game_id") \
         .dropDuplicates(["doc_id", "event_pos", "competition_pos"])
 
 
 def nested_fields_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    comps = sb.unnest_competitions(_distinct_decoded(spark, tables_dir))
+    comps = sb.unnest_competitions(_decoded(spark, tables_dir))
     return sb.nested_fields(comps).dropDuplicates(
         ["doc_id", "event_pos", "competition_pos", "competitor_pos"])
 
 
 def pivot_competitors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    comps = sb.unnest_competitions(_distinct_decoded(spark, tables_dir))
+    comps = sb.unnest_competitions(_decoded(spark, tables_dir))
     home, away = sb.last_competitor("home"), sb.last_competitor("away")
     return comps.select(
         "doc_id", "event_pos", "competition_pos",
@@ -58,7 +57,7 @@ def pivot_competitors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    comps = sb.unnest_competitions(_distinct_decoded(spark, tables_dir))
+    comps = sb.unnest_competitions(_decoded(spark, tables_dir))
     return comps.select("doc_id", "event_pos", "competition_pos",
                         sb.status_text().alias("status")) \
         .dropDuplicates(["doc_id", "event_pos", "competition_pos"])
