@@ -119,7 +119,8 @@ def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     variant = F.try_parse_json(text)
     reason = (F.when(text.isNull(), F.lit("null_body"))
               .when(variant.isNull(), F.lit("not_json"))
-              .when(~F.schema_of_variant(variant).startswith("OBJECT"), F.lit("not_object"))
+              # Valid JSON text is an object exactly when it opens with a brace.
+              .when(~text.rlike(r"^\s*\{"), F.lit("not_object"))
               .when(F.col("_parsed")[CORRUPT].isNotNull(), F.lit("wrong_type"))
               .when(F.schema_of_variant(variant).rlike(_SUSPECT) & _bad_scalars(variant),
                     F.lit("wrong_type")))
