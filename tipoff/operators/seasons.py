@@ -18,17 +18,22 @@ SEASON = ("sport", "season")
 
 
 def completed_sides(schedule: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Completed team sides with the season keys and any ``extra`` game columns."""
+    """Completed team sides with the season keys and any ``extra`` game columns.
+
+    Both sides come from one scan through a generator over a two-element
+    array; season reports push no filter that a union could place in two scans.
+    """
     games = st.completed_games(schedule)
-    def side(me: str, other: str, home: bool) -> DataFrame:
-        return games.select(
-            *SEASON, "game_id", "game_date", *extra,
+
+    def side(me: str, other: str, home: bool):
+        return F.struct(
             F.col(f"{me}_id").alias("team_id"), F.col(f"{other}_id").alias("opponent_id"),
             F.lit(home).alias("is_home"), F.col(f"{me}_winner").alias("won"),
             F.col(f"{me}_conference_id").alias("conference_id"),
             F.col(f"{other}_conference_id").alias("opponent_conference_id"),
             F.col(f"{me}_score").alias("team_score"), F.col(f"{other}_score").alias("opponent_score"))
-    return side("home", "away", True).unionByName(side("away", "home", False))
+    return games.select(*SEASON, "game_id", "game_date", *extra,
+                        F.inline(F.array(side("home", "away", True), side("away", "home", False))))
 
 
 def number_games(sides: DataFrame, keys: tuple[str, ...] = (*SEASON, "team_id")) -> DataFrame:

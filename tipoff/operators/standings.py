@@ -79,6 +79,25 @@ def team_games(games: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> DataFra
     return home_side(games, keys).unionByName(away_side(games, keys))
 
 
+def unpivot_sides(games: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> DataFrame:
+    """The two team rows of every game from one scan, for record counting.
+
+    A generator over a two-element array reads the schedule once; it is the
+    plan for all-conference records, where no conference filter could be
+    pushed into the scans of a union.  Only the columns the records read
+    are kept.
+    """
+    def side(me: str, other: str, is_home: bool) -> Column:
+        return F.struct(
+            F.col(f"{me}_id").alias("team_id"),
+            F.lit(is_home).alias("is_home"),
+            F.col(f"{me}_winner").alias("won"),
+            F.col(f"{me}_conference_id").alias("conference_id"),
+            F.col(f"{other}_conference_id").alias("opponent_conference_id"),
+        )
+    return games.select(*keys, F.inline(F.array(side("home", "away", True), side("away", "home", False))))
+
+
 def conference_game_flag() -> Column:
     """True for two non-null equal conference ids, null when either is null."""
     return F.col("conference_id") == F.col("opponent_conference_id")
@@ -178,9 +197,10 @@ def team_records(schedule: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS,
     The conference filter applies to the team, not the game: games against
     teams of other conferences, or of none, stay in each record.
     """
-    rows = team_games(game_columns(completed_games(schedule), keys), keys)
-    if conference_id is not None:
-        rows = rows.where(F.col("conference_id") == F.lit(conference_id))
+    games = game_columns(completed_games(schedule), keys)
+    if conference_id is None:
+        return records_from_team_games(unpivot_sides(games, keys), keys)
+    rows = team_games(games, keys).where(F.col("conference_id") == F.lit(conference_id))
     return records_from_team_games(rows, keys)
 
 

@@ -74,7 +74,7 @@ def team_game_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.team_totals(team_games_report(spark, tables_dir), KEYS)
+    return st.team_totals(st.unpivot_sides(_games(spark, tables_dir), KEYS), KEYS)
 
 
 def losses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
