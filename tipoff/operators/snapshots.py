@@ -28,17 +28,22 @@ def latest_schedule_snapshot(schedule: DataFrame, scope: Sequence[str] = ("sport
     return schedule.join(newest, [*scope, "snapshot_ts"], "left_semi").select(*schedule.columns)
 
 
-def decodable_documents(feed: DataFrame) -> DataFrame:
-    """Metadata of decodable documents, one row per doc_id, body dropped.
+def decodable_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Metadata of the decodable documents among decoded feed rows, one row per doc_id.
 
     The filter follows the per-doc_id aggregate so that it cannot be pushed
     below it: decoding stays where the feed's partitioning put it.
     """
-    docs = decode_feed(feed).select(*DOC_COLUMNS, "decodable", "event_count")
+    docs = decoded.select(*DOC_COLUMNS, "decodable", "event_count")
     return (distinct_documents(docs, [*DOC_COLUMNS, "decodable", "event_count"])
             .where("decodable").drop("decodable"))
 
 
+def decodable_documents(feed: DataFrame) -> DataFrame:
+    """Metadata of decodable documents, one row per doc_id, body dropped."""
+    return decodable_from_decoded(decode_feed(feed))
+
+
 def latest_documents(docs: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """The winning document of every scope among ``docs`` (document metadata).
 
