@@ -34,7 +34,10 @@ def _typed(df: DataFrame) -> DataFrame:
 
 
 def land_frames(frames: Sequence[tuple[str, DataFrame]], root: str) -> LandingReport:
-    """Land named schedule frames (one per landed file) into the table at ``root``."""
+    """Land named schedule frames (one per landed file) into the table at ``root``.
+
+    For files already in storage, :func:`land_files` reads them in one scan.
+    """
     report = LandingReport()
     accepted = []
     for name, df in frames:
@@ -49,15 +52,36 @@ def land_frames(frames: Sequence[tuple[str, DataFrame]], root: str) -> LandingRe
         rows = accepted[0]
         for df in accepted[1:]:
             rows = rows.unionByName(df)
-        (rows.repartition(*PARTITIONS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(root))
+        _write(rows, root)
     return report
 
 
+def _write(rows: DataFrame, root: str) -> None:
+    # Sorting within each task keeps one open file per snapshot and task
+    # without a shuffle, so a snapshot of any size is written in parallel.
+    (rows.sortWithinPartitions(*PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(root))
+
+
 def land_files(spark: SparkSession, paths: Sequence[str], root: str) -> LandingReport:
-    """Land schedule Parquet files, each read by its own schema."""
-    return land_frames([(p, spark.read.parquet(p)) for p in paths], root)
+    """Land schedule Parquet files, each checked by its own schema.
+
+    The check reads only each file's footer; the accepted files are then
+    read together in one scan (merging their schemas) and written once.
+    """
+    report = LandingReport()
+    for path in paths:
+        try:
+            require_columns(spark.read.parquet(path), [*STANDINGS_COLUMNS, "sport", "season", "snapshot_ts"],
+                            f"file {path}")
+            report.accepted.append(path)
+        except MissingColumnsError as err:
+            report.rejected[path] = str(err)
+    if report.accepted:
+        rows = _typed(spark.read.option("mergeSchema", "true").parquet(*report.accepted))
+        _write(rows, root)
+    return report
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
