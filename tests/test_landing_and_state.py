@@ -59,3 +59,17 @@ def test_landing_rejects_incomplete_files_and_replaces_snapshots(spark):
     stored = landing.read_landed(spark, root)
     assert stored.columns == list(SCHEDULE_COLUMNS)
     assert _table(stored) == _table(good.unionByName(newer).select(*SCHEDULE_COLUMNS))
+
+
+def test_read_current_prunes_to_newest_snapshots(spark):
+    from tipoff.operators.snapshots import latest_schedule_snapshot
+
+    root = tempfile.mkdtemp(prefix="landed-")
+    rows = _rows(spark, 2, [(1, "STATUS_SCHEDULED", None)]).unionByName(
+        _rows(spark, 9, [(1, "STATUS_FINAL", 70), (2, "STATUS_FINAL", 71)]))
+    landing.land_frames([("a", rows)], root)
+    current = landing.read_current(spark, root)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(current._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters" in plan and "snapshot_id" in plan
+    want = latest_schedule_snapshot(rows.select(*SCHEDULE_COLUMNS))
+    assert _table(current) == _table(want)

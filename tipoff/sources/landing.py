@@ -88,3 +88,24 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed table with every schedule column, partition columns restored."""
     df = spark.read.parquet(root)
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEDULE_COLUMNS.items()])
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each (sport, season)'s newest landed snapshot, reading only its folders.
+
+    The newest snapshot of every sport and season is found from the
+    partition values alone (one row per sport and season reaches the
+    driver), and the table is then read with those partitions as literal
+    filters, so the scan lists and opens only the newest snapshot folders.
+    """
+    table = spark.read.parquet(root)
+    newest = (table.select(*PARTITIONS).groupBy("sport", "season")
+              .agg(F.max("snapshot_id").alias("snapshot_id")).collect())
+    if not newest:
+        return read_landed(spark, root).limit(0)
+    wanted = None
+    for row in newest:
+        cond = ((F.col("sport") == F.lit(row["sport"])) & (F.col("season") == F.lit(row["season"]))
+                & (F.col("snapshot_id") == F.lit(row["snapshot_id"])))
+        wanted = cond if wanted is None else wanted | cond
+    return table.where(wanted).select(*[F.col(c).cast(t).alias(c) for c, t in SCHEDULE_COLUMNS.items()])
