@@ -220,3 +220,21 @@ def test_scoreboard_with_names(spark, folder):
             for r in _board_rows({d["doc_id"]: d for d in best.values()}, ("sport",))]
     got = jobs.scoreboard_with_names(spark, tables)
     assert _rows(got) == _expected(want, got.columns)
+
+
+def test_by_sport_keeps_sports_apart(spark, folder, tmp_path):
+    """Each sport's result sizes equal those computed from its own rows alone."""
+    import pandas as pd
+
+    tables, _, _ = folder
+    full = {(r.sport, r.kind): r.row_count for r in jobs.by_sport(spark, tables).collect()}
+    for sport in ("wbb", "mbb"):
+        alone = tmp_path / sport
+        alone.mkdir()
+        for name in ("game_schedule", "scoreboard_feed", "teams", "conferences"):
+            df = pd.read_parquet(os.path.join(tables, f"{name}.parquet"))
+            if "sport" in df.columns:
+                df = df[df["sport"] == sport]
+            df.to_parquet(alone / f"{name}.parquet")
+        own = {(r.sport, r.kind): r.row_count for r in jobs.by_sport(spark, str(alone)).collect()}
+        assert {k: v for k, v in own.items() if k[0] == sport} == {k: v for k, v in full.items() if k[0] == sport}

@@ -297,3 +297,20 @@ def pythagorean_expectation(schedule: DataFrame, exponent: float = PYTHAGOREAN_E
     return (totals.withColumn("win_ratio", F.col("wins").cast("double") / F.col("games").cast("double"))
             .withColumn("expected_win_ratio", expected)
             .withColumn("luck", F.col("win_ratio") - F.col("expected_win_ratio")))
+
+
+def close_game_record(schedule: DataFrame, margin: int = 5) -> DataFrame:
+    """Each team's record in completed games decided by ``margin`` points or fewer.
+
+    Over completed sides with both scores; a side wins when its own flag is
+    true.  Only teams with at least one such game appear.
+    """
+    sides = completed_sides(schedule).where(
+        F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull()
+        & (F.abs(F.col("team_score") - F.col("opponent_score")) <= F.lit(margin)))
+    counts = sides.groupBy(*SEASON, "team_id").agg(
+        F.count(F.lit(1)).alias("close_games"), F.count_if("won").alias("close_wins"))
+    return (counts.withColumn("close_losses", F.col("close_games") - F.col("close_wins"))
+            .withColumn("close_display", F.concat(F.col("close_wins").cast("string"), F.lit("-"),
+                                                  F.col("close_losses").cast("string")))
+            .withColumn("close_win_pct", rounded_ratio("close_wins", "close_games")))

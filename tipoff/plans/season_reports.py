@@ -105,3 +105,7 @@ def rpi_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pythagorean_expectation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.pythagorean_expectation(current_schedule(spark, tables_dir))
+
+
+def close_game_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasons.close_game_record(current_schedule(spark, tables_dir))
