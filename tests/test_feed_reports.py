@@ -238,3 +238,24 @@ def test_by_sport_keeps_sports_apart(spark, folder, tmp_path):
             df.to_parquet(alone / f"{name}.parquet")
         own = {(r.sport, r.kind): r.row_count for r in jobs.by_sport(spark, str(alone)).collect()}
         assert {k: v for k, v in own.items() if k[0] == sport} == {k: v for k, v in full.items() if k[0] == sport}
+
+
+def test_changes_within_a_null_group_scope(spark, tmp_path):
+    """Two consecutive all-group documents sharing a game report a change, not new and gone."""
+    import datetime as dt
+    import json as js
+
+    import pandas as pd
+
+    def body(score):  # made up for the test
+        return js.dumps({"events": [{"id": "g1", "competitions": [{"competitors": [
+            {"homeAway": "home", "score": score, "team": {"id": "1"}}]}]}]})
+    t0 = pd.Timestamp("2026-12-01 18:00", tz="UTC")
+    rows = pd.DataFrame({
+        "doc_id": [1, 2], "sport": ["wbb", "wbb"], "group_id": pd.array([None, None], dtype="Int64"),
+        "fetched_at": [t0, t0 + dt.timedelta(hours=30)], "landed_at": [t0, t0 + dt.timedelta(hours=30)],
+        "source_path": ["a", "b"], "http_status": pd.array([200, 200], dtype="Int32"),
+        "body": [body("10"), body("12")]})
+    rows.to_parquet(tmp_path / "scoreboard_feed.parquet", coerce_timestamps="us")
+    got = [tuple(r) for r in fr.scoreboard_changes(spark, str(tmp_path)).collect()]
+    assert got == [("wbb", None, 2, 1, "g1", "changed")]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.sources.feed import DOC_COLUMNS, decode_feed, distinct_documents
@@ -59,3 +59,37 @@ def latest_snapshot(feed: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """The current document of each scope: sport, group_id, doc_id, fetched_at, landed_at."""
     return latest_documents(decodable_documents(feed).drop("event_count"), scope).select(
         *scope, "doc_id", "fetched_at", "landed_at")
+
+
+def previous_documents(docs: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Each document's predecessor in its scope by (fetched_at, doc_id).
+
+    ``docs`` holds one row per document with ``fetched_at``.  A scope may
+    hold most documents, so order is taken in fetch-day buckets: a window
+    within (scope, day) gives the predecessor inside the day, and the first
+    document of a day takes the last document of the scope's previous day
+    that has one, from a window over per-day summaries (one row per day).
+    The first document of a scope has a null predecessor.
+    """
+    day = F.date_trunc("day", "fetched_at")
+    keyed = docs.select(*scope, "doc_id", "fetched_at", day.alias("_day"))
+    within = Window.partitionBy(*scope, "_day").orderBy("fetched_at", "doc_id")
+    local = keyed.withColumn("_prev", F.lag("doc_id").over(within))
+    days = keyed.groupBy(*scope, "_day").agg(
+        F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("_last"))
+    day_order = Window.partitionBy(*scope).orderBy("_day")
+    links = days.select(*[F.col(c).alias(f"_l_{c}") for c in scope], F.col("_day").alias("_l_day"),
+                        F.lag("_last").over(day_order).alias("_prev_day_last"))
+    # A null group is a scope of its own, so the scope columns match null-safely.
+    on = [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in scope] + [F.col("_day") == F.col("_l_day")]
+    return (local.join(links, on)
+            .select(*scope, "doc_id", "fetched_at",
+                    F.coalesce("_prev", "_prev_day_last").alias("previous_doc_id")))
+
+
+def second_latest_documents(docs: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """The second-newest document of every scope with at least two, by
+    (fetched_at, doc_id): the newest of what remains once each scope's
+    newest is removed.  Two aggregates with map-side combining."""
+    newest = latest_documents(docs, scope).select("doc_id")
+    return latest_documents(docs.join(newest, "doc_id", "left_anti"), scope)

@@ -6,12 +6,13 @@ where named) from ``tables_dir`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import feed_checks
 from tipoff.operators import scoreboard as sb
-from tipoff.operators.snapshots import decodable_documents, latest_schedule_snapshot, latest_snapshot
+from tipoff.operators.snapshots import (decodable_documents, latest_schedule_snapshot, latest_snapshot,
+                                        previous_documents)
 from tipoff.session import table_path
 from tipoff.sources.feed import decode_feed, distinct_documents, read_feed
 from tipoff.sources.schedule import read_schedule
@@ -139,14 +140,14 @@ def scoreboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games that appeared, disappeared or changed between consecutive documents
     of a scope.
 
-    Document order is taken on metadata only (one row per document); game
+    Document order is taken on metadata only (see
+    :func:`~tipoff.operators.snapshots.previous_documents`); game
     states are the last row of each game in a document, and consecutive
     documents are compared with one full outer join on (doc_id, game_id).
     """
     raw = feed(spark, tables_dir)
     docs = decodable_documents(raw)
-    order = Window.partitionBy(*SCOPE).orderBy("fetched_at", "doc_id")
-    pairs = docs.select(*SCOPE, "doc_id", F.lag("doc_id").over(order).alias("previous_doc_id")) \
+    pairs = previous_documents(docs).select(*SCOPE, "doc_id", "previous_doc_id") \
         .where(F.col("previous_doc_id").isNotNull())
     rows = sb.flatten_documents(decode_feed(raw), ("doc_id", "sport")).where(F.col("game_id").isNotNull())
     state = F.struct("home_score", "away_score", "period", "status")
@@ -155,7 +156,13 @@ def scoreboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = pairs.join(states, "doc_id")
     before = pairs.join(states.withColumnRenamed("doc_id", "previous_doc_id")
                         .withColumnRenamed("state", "previous_state"), "previous_doc_id")
-    both = now.join(before, [*SCOPE, "doc_id", "previous_doc_id", "game_id"], "full_outer")
+    # doc_id fixes the scope, and a null group must still match itself, so the
+    # scope columns are carried rather than joined on.
+    before = before.select(*[F.col(c).alias(f"_b_{c}") for c in SCOPE], "doc_id", "previous_doc_id",
+                           "game_id", "previous_state")
+    both = now.join(before, ["doc_id", "previous_doc_id", "game_id"], "full_outer").select(
+        *[F.coalesce(c, f"_b_{c}").alias(c) for c in SCOPE], "doc_id", "previous_doc_id", "game_id",
+        "state", "previous_state")
     kind = (F.when(F.col("previous_state").isNull(), F.lit("new"))
             .when(F.col("state").isNull(), F.lit("gone"))
             .when(~F.col("state").eqNullSafe(F.col("previous_state")), F.lit("changed")))
