@@ -259,3 +259,27 @@ def test_changes_within_a_null_group_scope(spark, tmp_path):
     rows.to_parquet(tmp_path / "scoreboard_feed.parquet", coerce_timestamps="us")
     got = [tuple(r) for r in fr.scoreboard_changes(spark, str(tmp_path)).collect()]
     assert got == [("wbb", None, 2, 1, "g1", "changed")]
+
+
+def test_late_documents_brute_force(spark):
+    """Random fetch and landing times (made up for the test), against all pairs."""
+    import datetime as dt
+    import random
+
+    from tipoff.operators.feed_checks import late_documents
+
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 12, 1)
+    rows = []
+    for doc_id in range(1, 400):
+        fetched = t0 + dt.timedelta(minutes=rng.randint(0, 5 * 24 * 60))
+        delay = dt.timedelta(minutes=rng.choice([0, 1, 5, 30, 600, 3000]))
+        landed = fetched + delay if doc_id % 17 else t0 + dt.timedelta(days=2)
+        rows.append((doc_id, "wbb", rng.choice([10, None, 3]), fetched, landed))
+    df = spark.createDataFrame(rows, "doc_id bigint, sport string, group_id bigint, fetched_at timestamp, "
+                                     "landed_at timestamp")
+    docs = {r[0]: {"doc_id": r[0], "sport": r[1], "group_id": r[2], "fetched_at": r[3], "landed_at": r[4],
+                   "reason": None} for r in rows}
+    want = ref.late(docs)
+    got = {r.doc_id: r.superseded_by for r in late_documents(df).collect()}
+    assert want and got == want
