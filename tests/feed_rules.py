@@ -1,4 +1,4 @@
-"""A plain-Python statement of the feed rules, used as the tests' reference.
+"""A plain-Python statement of the feed rules, used by the tests as a brute-force check.
 
 It reads the landed rows with pandas and applies each rule document by
 document with ``json.loads``; it is slow and only meant for small tables.

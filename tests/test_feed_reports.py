@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tests import feed_reference as ref
+from tests import feed_rules as ref
 from tests.compare import _norm
 from tests.conftest import data_root
 from tipoff.plans import feed_reports as fr
