@@ -266,7 +266,7 @@ def test_late_documents_brute_force(spark):
     import datetime as dt
     import random
 
-    from tipoff.operators.feed_checks import late_documents
+    from tipoff.operators.feed_quality import late_documents
 
     rng = random.Random(5)
     t0 = dt.datetime(2026, 12, 1)

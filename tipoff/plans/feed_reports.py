@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.operators import feed_checks
+from tipoff.operators import feed_quality
 from tipoff.operators import scoreboard as sb
 from tipoff.operators.snapshots import (decodable_documents, latest_schedule_snapshot, latest_snapshot,
                                         previous_documents)
@@ -171,21 +171,21 @@ def scoreboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_checks.quarantine(feed(spark, tables_dir))
+    return feed_quality.quarantine(feed(spark, tables_dir))
 
 
 def late_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = decodable_documents(feed(spark, tables_dir))
-    return feed_checks.late_documents(docs)
+    return feed_quality.late_documents(docs)
 
 
 def feed_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = feed(spark, tables_dir)
-    return feed_checks.validation_summary(raw, feed_checks.late_documents(decodable_documents(raw)))
+    return feed_quality.validation_summary(raw, feed_quality.late_documents(decodable_documents(raw)))
 
 
 def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_checks.arrival_lag(feed(spark, tables_dir))
+    return feed_quality.arrival_lag(feed(spark, tables_dir))
 
 
 def scoreboard_with_names(board: DataFrame, teams: DataFrame) -> DataFrame:

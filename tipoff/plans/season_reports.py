@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import conferences as conf
-from tipoff.operators import game_state, schedule_checks, seasons
+from tipoff.operators import game_state, schedule_quality, seasons
 from tipoff.plans.standings_reports import current_schedule, schedule, season_records
 from tipoff.session import read_table
 
@@ -72,27 +72,27 @@ def top_teams(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
 
 
 def schedule_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule_checks.anomalies(schedule(spark, tables_dir))
+    return schedule_quality.anomalies(schedule(spark, tables_dir))
 
 
 def duplicate_game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule_checks.duplicate_rows(schedule(spark, tables_dir))
+    return schedule_quality.duplicate_rows(schedule(spark, tables_dir))
 
 
 def conference_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule_checks.conference_flag_mismatch(schedule(spark, tables_dir))
+    return schedule_quality.conference_flag_mismatch(schedule(spark, tables_dir))
 
 
 def team_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule_checks.team_name_mismatch(schedule(spark, tables_dir), read_table(spark, tables_dir, "teams"))
+    return schedule_quality.team_name_mismatch(schedule(spark, tables_dir), read_table(spark, tables_dir, "teams"))
 
 
 def snapshot_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule_checks.snapshot_status_counts(schedule(spark, tables_dir))
+    return schedule_quality.snapshot_status_counts(schedule(spark, tables_dir))
 
 
 def approx_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule_checks.approx_distinct_games(schedule(spark, tables_dir))
+    return schedule_quality.approx_distinct_games(schedule(spark, tables_dir))
 
 
 def game_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
