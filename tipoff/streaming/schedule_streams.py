@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tipoff.operators import standings as st
 from tipoff.sources.schedule import SCHEDULE_COLUMNS, SNAPSHOT_KEYS, scan_schedule
-from tipoff.sources.versioned import path_exists
+from tipoff.sources.versioned import latest_batch_before, path_exists
 
 KEYS = list(SNAPSHOT_KEYS)
 _TYPES = {"bigint": T.LongType(), "string": T.StringType(), "int": T.IntegerType(),
@@ -31,16 +31,17 @@ def refresh_standings(stream: DataFrame, store_dir: str, checkpoint: str, confer
     """Keep each sport and season's standings for its newest snapshot.
 
     Each micro-batch adds its partial team totals to ``totals/`` (partitioned
-    by snapshot) and its
-    snapshot keys to ``snapshots/``; totals are sums, so rows of one snapshot
-    may arrive over any number of batches.  The standings of every sport and
-    season the batch touched are then rebuilt from the stored totals of that
-    season's newest snapshot and replace the season's partition of
+    by snapshot) and keeps ``newest/batch_id=n``, one row per sport and season
+    with the newest snapshot seen so far.  Totals are sums, so rows of one
+    snapshot may arrive over any number of batches.  The standings of every
+    sport and season the batch touched are then rebuilt from the stored
+    totals of that season's newest snapshot, read through literal partition
+    filters (one per touched season), and replace the season's partition of
     ``standings/``.  Rows of an older snapshot arriving late change its
     totals, not the standings.
     """
-    totals_dir, snaps_dir, out_dir = (f"{store_dir}/totals", f"{store_dir}/snapshots",
-                                      f"{store_dir}/standings")
+    totals_dir, newest_dir, out_dir = (f"{store_dir}/totals", f"{store_dir}/newest",
+                                       f"{store_dir}/standings")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,16 +49,24 @@ def refresh_standings(stream: DataFrame, store_dir: str, checkpoint: str, confer
         rows = st.team_games(st.game_columns(st.completed_games(games), KEYS), KEYS)
         (st.team_totals(rows, KEYS).withColumn("snapshot_id", F.unix_micros("snapshot_ts"))
          .write.mode("overwrite").partitionBy("snapshot_id").parquet(_batch_path(totals_dir, batch_id)))
-        batch.select(*KEYS).distinct().write.mode("overwrite").parquet(_batch_path(snaps_dir, batch_id))
-        touched = spark.read.parquet(_batch_path(snaps_dir, batch_id)).select("sport", "season").distinct()
-        snaps = spark.read.parquet(snaps_dir).where(F.col("batch_id") <= batch_id)
-        newest = (snaps.join(touched, ["sport", "season"], "left_semi")
-                  .groupBy("sport", "season").agg(F.max("snapshot_ts").alias("snapshot_ts")))
-        # Totals are partitioned by snapshot; the semi join with the newest
-        # snapshots prunes the scan to their folders.
-        newest_ids = newest.withColumn("snapshot_id", F.unix_micros("snapshot_ts"))
-        totals = (spark.read.parquet(totals_dir).where(F.col("batch_id") <= batch_id)
-                  .join(newest_ids, [*KEYS, "snapshot_id"], "left_semi")
+        seen = batch.groupBy("sport", "season").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+        previous = latest_batch_before(spark, newest_dir, batch_id)
+        if previous is not None:
+            seen = (seen.unionByName(spark.read.parquet(_batch_path(newest_dir, previous)))
+                    .groupBy("sport", "season").agg(F.max("snapshot_ts").alias("snapshot_ts")))
+        seen.write.mode("overwrite").parquet(_batch_path(newest_dir, batch_id))
+        newest = spark.read.parquet(_batch_path(newest_dir, batch_id)).join(
+            batch.select("sport", "season").distinct(), ["sport", "season"], "left_semi")
+        # One row per touched sport and season: the partitions to read.
+        wanted = newest.select("sport", "season", F.unix_micros("snapshot_ts").alias("snapshot_id")).collect()
+        if not wanted:
+            return
+        keep = None
+        for r in wanted:
+            cond = ((F.col("snapshot_id") == F.lit(r["snapshot_id"])) & (F.col("sport") == F.lit(r["sport"]))
+                    & (F.col("season") == F.lit(r["season"])))
+            keep = cond if keep is None else keep | cond
+        totals = (spark.read.parquet(totals_dir).where(F.col("batch_id") <= batch_id).where(keep)
                   .where(F.col("conference_id") == F.lit(conference_id))
                   .groupBy(*KEYS, "team_id", "conference_id")
                   .agg(*[F.sum(c).alias(c) for c in st.COUNT_COLUMNS]))
