@@ -25,10 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     Stored results, stream checkpoints and lineage cuts all go below this
     folder, so that every executor and a restarted driver see the same files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
