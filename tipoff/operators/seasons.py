@@ -314,3 +314,19 @@ def close_game_record(schedule: DataFrame, margin: int = 5) -> DataFrame:
             .withColumn("close_display", F.concat(F.col("close_wins").cast("string"), F.lit("-"),
                                                   F.col("close_losses").cast("string")))
             .withColumn("close_win_pct", rounded_ratio("close_wins", "close_games")))
+
+
+def game_margin_distribution(schedule: DataFrame, width: int = 5) -> DataFrame:
+    """Completed games per sport, season and final-margin band of ``width`` points.
+
+    Bands are ``[margin_from, margin_to]`` with ``margin_from`` a multiple of
+    ``width``, so the first band holds margins 0 to ``width - 1``.  Repeated
+    rows count again; rows without both scores are left out.
+    """
+    games = st.completed_games(schedule).where(
+        F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    band = (F.floor(F.abs(F.col("home_score") - F.col("away_score")) / F.lit(width)) * F.lit(width)).cast("int")
+    return (games.groupBy(*SEASON, band.alias("margin_from"))
+            .agg(F.count(F.lit(1)).alias("games"))
+            .withColumn("margin_to", (F.col("margin_from") + F.lit(width - 1)).cast("int"))
+            .select(*SEASON, "margin_from", "margin_to", "games"))

@@ -109,3 +109,7 @@ def pythagorean_expectation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def close_game_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.close_game_record(current_schedule(spark, tables_dir))
+
+
+def game_margin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasons.game_margin_distribution(current_schedule(spark, tables_dir))
