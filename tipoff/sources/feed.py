@@ -11,9 +11,11 @@ object and whose read fields have the expected types, or are null:
 
 The structure is decoded once with ``from_json`` against :data:`FEED_SCHEMA`;
 a type conflict marks the record corrupt.  ``try_parse_json`` tells text
-that is not JSON from JSON that is not an object, and the variant value
-checks that the scalar fields hold no boolean, object or array, which
-``from_json`` would otherwise keep as text.  Everything stays in the JVM.
+that is not JSON, a leading brace tells an object from other JSON values,
+and the variant value checks that the scalar fields hold no boolean,
+object or array, which ``from_json`` would otherwise keep as text (only
+for documents whose variant schema shows such a type).  Everything stays
+in the JVM.
 
 Redeliveries carry the same ``doc_id`` and identical values, so each doc_id
 counts once.
