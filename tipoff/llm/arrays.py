@@ -88,6 +88,34 @@ class Block:
         end = np.flatnonzero(self.points == 10)
         return self._runs(np.concatenate(([0], end[:-1] + 1)), end)
 
+    def repeats(self, words: Runs) -> np.ndarray:
+        """True for words in a three-word window that occurs at least twice in their text."""
+        repeated = np.zeros(len(words.doc), bool)
+        if len(words.doc) < 3:
+            return repeated
+        whole = words.doc[2:] == words.doc[:-2]
+        window = mix(words.hash[:-2] + mix(words.hash[1:-1] + mix(
+            words.hash[2:] + mix(words.doc[2:].astype(np.uint64)))))[whole]
+        order = np.argsort(window)
+        same = window[order][1:] == window[order][:-1]
+        found = np.flatnonzero(whole)[np.union1d(order[1:][same], order[:-1][same])]
+        for k in range(3):
+            repeated[found + k] = True
+        return repeated
+
+    def seen_before(self, runs: Runs) -> np.ndarray:
+        """True for runs that equal an earlier one of the same text."""
+        _, first = np.unique(mix(runs.hash + mix(runs.doc.astype(np.uint64))), return_index=True)
+        again = np.ones(len(runs.doc), bool)
+        again[first] = False
+        return again
+
+    def worded_lines(self, words: Runs) -> Runs:
+        """The lines that hold a word."""
+        lines = self.lines()
+        some = np.searchsorted(words.start, lines.start) < np.searchsorted(words.start, lines.end)
+        return Runs(lines.start[some], lines.end[some], lines.doc[some], lines.hash[some])
+
     def per_text(self, doc: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """Count or sum per text."""
         return np.bincount(doc, weights, minlength=self.count)
