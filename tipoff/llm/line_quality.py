@@ -217,9 +217,12 @@ def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labels").where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT_FOLD))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``GOOD``."""
-    return docs.where(quality(F.col("text"), docs.sparkSession, train(docs, labels)) >= GOOD)
+def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``GOOD``.
+
+    The field is fitted on ``labelled``, which should hold bad texts as well as good ones.
+    """
+    return docs.where(quality(F.col("text"), docs.sparkSession, train(labelled, labels)) >= GOOD)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
