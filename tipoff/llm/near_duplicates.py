@@ -30,6 +30,7 @@ SKETCHES = 16
 MINIMA = 3
 SIMILARITY = 0.8
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+NO_LIMIT = 2**31 - 1
 
 
 def labelled_shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -104,26 +105,61 @@ def aligned(left: np.ndarray, right: np.ndarray) -> float:
     return matched / (total - matched)
 
 
-def similarities(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Similarity of each pair of texts."""
-    out = []
-    pairs = zip(text_blocks(left, 1 << 62), text_blocks(right, 1 << 62))
-    for lefts, rights in pairs:
-        for at in range(0, len(lefts), 64):
-            texts = lefts[at:at + 64] + rights[at:at + 64]
-            labelled, doc = labelled_shingles(Block(texts))
-            parts = np.split(labelled, np.searchsorted(doc, np.arange(1, len(texts))))
-            half = len(texts) // 2
-            out += [aligned(a, b) for a, b in zip(parts[:half], parts[half:])]
-    return pd.Series(out, dtype="float64")
+def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+    """Compare pairs of texts.
 
-
-def links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts reach the threshold."""
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    similar = F.pandas_udf(similarities, "double")("left", "right")
-    return stored(pairs.join(a, "a").join(b, "b").where(similar >= SIMILARITY).select("a", "b"), "links")
+    ``similar`` tells whether they reach the threshold.  ``beyond`` has the right text's
+    shingles that the left one lacks.  Where a pair is not similar, a third text that is
+    similar to the right one either has some of these, or at most ``reach`` shingles.
+    """
+    rows = []
+    for at in range(0, len(left), 64):
+        texts = [*left[at:at + 64], *right[at:at + 64]]
+        labelled, doc = labelled_shingles(Block(texts))
+        parts = np.split(labelled, np.searchsorted(doc, np.arange(1, len(texts))))
+        half = len(texts) // 2
+        for a, b in zip(parts[:half], parts[half:]):
+            similar = aligned(a, b) >= SIMILARITY
+            beyond = np.setdiff1d(b, a, assume_unique=True)
+            common, reach = len(b) - len(beyond), 0
+            if not similar:
+                needed = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
+                # A text that holds the other's shingles in another order says nothing about third ones.
+                reach = int(common / needed * (len(a) + len(b))) - len(b) if common < needed else NO_LIMIT
+            rows.append((similar, beyond.view(np.int64), len(b), reach))
+    return pd.DataFrame(rows, columns=["similar", "beyond", "size", "reach"])
+
+
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) with what ``compared`` says of the texts of b and a."""
+    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("right"))
+    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("left"))
+    fields = "similar boolean, beyond array<long>, size int, reach int"
+    return stored(pairs.join(a, "a").join(b, "b").select("a", "b", F.pandas_udf(compared, fields)("left", "right")
+                                                         .alias("c")).select("a", "b", "c.*"), "compared")
+
+
+def open_pairs(stars: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs around the same centre that may be similar though they are in different components.
+
+    ``stars`` are the centres' comparisons.  Two texts are a pair if they share a shingle that
+    their centre lacks, or if one is short enough to be like the other all the same.
+    """
+    centres = (stars.groupBy("b").agg(F.count("a").alias("n"), F.min("similar").alias("all_similar"))
+               .where("n > 1 and not all_similar").select("b"))
+    around = stored(stars.join(centres, "b").join(component.withColumnRenamed("node", "a"), "a", "left")
+                    .withColumn("component", F.coalesce("component", "a")), "around-centres")
+    shingle = around.select("b", "a", "component", F.explode("beyond").alias("shingle"))
+    mixed = (shingle.groupBy("b", "shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y").select("b", "shingle"))
+    shared = stored(shingle.join(mixed, ["b", "shingle"]), "shared-shingles")
+    other = [F.col("a").alias("a2"), F.col("component").alias("component2")]
+    alike = (shared.join(shared.select("b", "shingle", *other), ["b", "shingle"])
+             .where("a > a2 and component <> component2"))
+    short = (around.where("reach > 0").select("b", "a", "component", "reach")
+             .join(around.select("b", "size", *other), "b").where("size <= reach and component <> component2"))
+    return (alike.select("a", "a2").union(short.select(F.greatest("a", "a2"), F.least("a", "a2")))
+            .select("a", F.col("a2").alias("b")).distinct())
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -132,9 +168,9 @@ def classes(docs: DataFrame) -> DataFrame:
     A class is a connected group of near texts, named by its smallest doc_id.
 
     Equal texts are taken together first.  Within a sketch's bucket every text
-    is aligned with the smallest one, which joins large groups of copies at a
-    linear cost.  Only texts of a bucket that are still in different classes
-    are then aligned with each other, so no link between classes is missed.
+    is aligned with a central one, which joins large groups of copies at a
+    linear cost.  Texts still in different classes are then aligned with
+    each other where the first comparison leaves it possible that they are near.
     """
     docs = docs.select("doc_id", "text")
 
@@ -147,22 +183,18 @@ def classes(docs: DataFrame) -> DataFrame:
     different = stored(worded.groupBy("digest").agg(F.min_by("sketches", "doc_id").alias("sketches"),
                                                     F.min("doc_id").alias("a")), "different-texts")
     members = different.select("a", F.posexplode("sketches").alias("sketch", "key"))
-    leaders = members.groupBy("sketch", "key").agg(F.min("a").alias("leader"), F.count("a").alias("n")).where("n > 1")
-    buckets = stored(members.join(leaders, ["sketch", "key"]).select("sketch", "key", "leader", "a"), "buckets")
-    stars = stored(buckets.where("a <> leader").select(F.col("leader").alias("b"), "a").distinct(), "stars")
-    found = links(stars, docs)
-    joined = components(found)
-
-    at = (buckets.join(joined.withColumnRenamed("node", "a"), "a", "left")
-          .select("sketch", "key", "a", F.coalesce("component", "a").alias("component")))
-    mixed = at.groupBy("sketch", "key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_members = at.join(mixed.select("sketch", "key"), ["sketch", "key"])
-    other = open_members.select("sketch", "key", F.col("a").alias("b"), F.col("component").alias("component_b"))
-    rest = (open_members.join(other, ["sketch", "key"]).where("a > b and component <> component_b")
-            .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = links(stored(rest, "open-pairs"), docs)
+    filled = members.groupBy("sketch", "key").agg(F.count("a").alias("n")).where("n > 1")
+    buckets = stored(members.join(filled, ["sketch", "key"]), "buckets")
+    # The text with the most company in its buckets is the likeliest to be near to all the others.
+    central = buckets.groupBy("a").agg(F.sum("n").alias("company"))
+    ranked = buckets.join(central, "a").select("sketch", "key", "a", F.struct("company", (-F.col("a")).alias("last")).alias("rank"))
+    centres = ranked.groupBy("sketch", "key").agg((-F.max("rank")["last"]).alias("b"))
+    stars = compare(buckets.join(centres, ["sketch", "key"]).where("a <> b").select("a", "b").distinct(), docs)
+    links = stars.where("similar").select("a", "b")
+    joined = components(links)
+    more = compare(stored(open_pairs(stars, joined), "open-pairs"), docs).where("similar").select("a", "b")
     if not more.isEmpty():
-        joined = components(found.union(more.select(*found.columns)))
+        joined = components(links.union(more))
 
     texts = different.join(joined, F.col("a") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "a").alias("class_id"))
