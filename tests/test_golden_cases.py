@@ -135,6 +135,12 @@ def test_numbers_become_text(spark):
     ('{"events": [{"id": "g", "competitions": [{"competitors": "x"}]}]}', "wrong_type"),
     ('{"events": [{"id": true}]}', "wrong_type"),
     ('{"events": [{"id": "g", "competitions": [{"status": {"type": {"shortDetail": {"a": 1}}}}]}]}', "wrong_type"),
+    ("{} x", "not_json"),
+    ("{}{}", "not_json"),
+    ("{}]", "not_json"),
+    ("{},{}", "not_json"),
+    ('{"events": []}</html>', "not_json"),
+    ('{"a": 1, "a": 2, "events": [{"id": "g", "id": "h"}]}', None),
     ("{}", None),
     ('{"code": 404, "message": "not found"}', None),
     ('{"events": null}', None),

@@ -90,3 +90,37 @@ def test_win_streaks_brute_force(spark):
                 break
             n += 1
         assert got[team] == ("W" if first else "L", n)
+
+
+def test_colley_ties_rank_by_team(spark):
+    """Teams 1-9 and 11-19 play the same schedule, so each pair of twins is tied."""
+    rng = np.random.default_rng(5)
+    games = []
+    for g in range(60):
+        h, a = rng.choice(np.arange(1, 10), 2, replace=False).tolist()
+        for twin in (0, 10):
+            games.append(("wbb", 2027, 2 * g + (twin > 0), dt.datetime(2026, 11, 1), h + twin, a + twin,
+                          True, False, 1, 1, 70, 60, True))
+    rows = seasons.colley_ratings(_schedule(spark, games)).collect()
+    want = sorted(rows, key=lambda r: (-round(r.rating, 9), r.team_id))
+    assert [r.team_id for r in sorted(rows, key=lambda r: r.rank)] == [r.team_id for r in want]
+
+
+def test_newest_snapshots_are_literal_filters(spark, sf001):
+    """Older snapshots are filtered in the scan, and no schedule rows are shuffled to find them."""
+    from tipoff.operators.snapshots import latest_schedule_snapshot
+    from tipoff.session import read_table
+
+    newest = latest_schedule_snapshot(read_table(spark, sf001, "game_schedule"))
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert "EqualTo(snapshot_ts" in plan or "snapshot_ts" in plan.split("PushedFilters")[1]
+
+
+def test_names_match_after_case_folding(spark):
+    from tipoff.operators.schedule_quality import team_name_mismatch
+
+    schedule = spark.createDataFrame([(1, 2, "STRASSE ", "b")],
+                                     "home_id long, away_id long, home_display_name string, away_display_name string")
+    teams = spark.createDataFrame([(1, "Straße"), (2, "b")], "team_id long, display_name string")
+    assert [tuple(r) for r in team_name_mismatch(schedule, teams).collect()] == [(1, "STRASSE ", "Straße", 1, True)]

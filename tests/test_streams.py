@@ -74,17 +74,21 @@ def test_standings_stream_newest_snapshot_wins(spark):
     landing = f"{ws}/landing"
     cols = ss.LANDED_SCHEDULE_SCHEMA.fieldNames()
 
-    def rows(snapshot_day, games):
+    def rows(snapshot_day, games, done=True):
         out = []
         for gid, home, away, hw in games:
             r = {c: None for c in cols}
             r.update(game_id=gid, sport="wbb", season=2027, snapshot_ts=dt.datetime(2027, 1, snapshot_day),
                      game_date=dt.datetime(2026, 12, 1), home_id=home, away_id=away, home_winner=hw,
-                     away_winner=not hw, home_conference_id=10, away_conference_id=10,
-                     status_type_completed=True, status_type_name="STATUS_FINAL")
+                     away_winner=None if hw is None else not hw, home_conference_id=10, away_conference_id=10,
+                     status_type_completed=done, status_type_name="STATUS_FINAL")
             out.append(tuple(r[c] for c in cols))
         return spark.createDataFrame(out, ss.LANDED_SCHEDULE_SCHEMA)
 
+    # A season that has not begun has no standings yet.
+    rows(1, [(1, 1, 2, None)], done=False).write.parquet(f"{landing}/before")
+    ss.refresh_standings(ss.read_schedule_stream(spark, f"{landing}/*"), f"{ws}/out", f"{ws}/ck")
+    assert ss.read_standings(spark, f"{ws}/out").count() == 0
     rows(2, [(1, 1, 2, True)]).write.parquet(f"{landing}/a")
     ss.refresh_standings(ss.read_schedule_stream(spark, f"{landing}/*"), f"{ws}/out", f"{ws}/ck")
     rows(9, [(1, 1, 2, False), (2, 2, 1, True)]).write.parquet(f"{landing}/b")

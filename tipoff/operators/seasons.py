@@ -134,7 +134,8 @@ def colley_ratings(schedule: DataFrame) -> DataFrame:
     pairs = sides.groupBy(*SEASON, "team_id", "opponent_id").agg(
         F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
     ratings = pairs.groupBy(*SEASON).applyInPandas(_solve_colley, COLLEY_SCHEMA)
-    order = Window.partitionBy(*SEASON).orderBy(F.desc("rating"), "team_id")
+    # Equal ratings may differ in their last bits.
+    order = Window.partitionBy(*SEASON).orderBy(F.desc(F.round("rating", 9)), "team_id")
     return ratings.withColumn("rank", F.row_number().over(order))
 
 

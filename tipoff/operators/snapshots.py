@@ -4,15 +4,16 @@ Neither selection is an upsert by game.  A game missing from the newest
 schedule snapshot is gone; a feed scope whose newest document holds no
 events has an empty board.
 
-Both are an aggregate to one row per scope followed by a semi join on the
-winner.  The aggregate side holds one row per scope (sport and season, or
-sport and group), so adaptive execution broadcasts it after measuring it;
-a window over the scope would instead move a whole season into one task.
+Both begin with an aggregate to one row per scope (sport and season, or sport
+and group); a window over the scope would instead move a whole season into
+one task.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,24 @@ from pyspark.sql import functions as F
 from tipoff.sources.feed import DOC_COLUMNS, decode_feed, distinct_documents
 
 SCOPE = ("sport", "group_id")
+MAX_LITERAL_SCOPES = 200
 
 
 def latest_schedule_snapshot(schedule: DataFrame, scope: Sequence[str] = ("sport", "season")) -> DataFrame:
-    """Rows of each scope's greatest ``snapshot_ts``, unchanged, repeats kept."""
+    """Rows of each scope's greatest ``snapshot_ts``, unchanged, repeats kept.
+
+    The newest instants are found first, one small row per scope, and become literal
+    filters of the scan, so older snapshots are neither read nor shuffled.  Beyond
+    ``MAX_LITERAL_SCOPES`` scopes they are joined instead.
+    """
     newest = schedule.groupBy(*scope).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    found = (newest.withColumn("snapshot_ts", F.unix_micros("snapshot_ts")).dropna()
+             .limit(MAX_LITERAL_SCOPES + 1).collect())
+    if len(found) <= MAX_LITERAL_SCOPES:
+        wanted = [functools.reduce(and_, [F.col(c) == F.lit(row[c]) for c in scope],
+                                   F.col("snapshot_ts") == F.timestamp_micros(F.lit(row["snapshot_ts"])))
+                  for row in found]
+        return schedule.where(functools.reduce(or_, wanted, F.lit(False)))
     return schedule.join(newest, [*scope, "snapshot_ts"], "left_semi").select(*schedule.columns)
 
 

@@ -10,8 +10,8 @@ object and whose read fields have the expected types, or are null:
   ``description`` are strings or numbers (a number is kept as its JSON text).
 
 The structure is decoded once with ``from_json`` against :data:`FEED_SCHEMA`;
-a type conflict marks the record corrupt.  ``try_parse_json`` tells text
-that is not JSON, a leading brace tells an object from other JSON values,
+a type conflict marks the record corrupt.  A repeated key is allowed, and the
+last one counts.  A leading brace tells an object from other JSON values,
 and the variant value checks that the scalar fields hold no boolean,
 object or array, which ``from_json`` would otherwise keep as text (only
 for documents whose variant schema shows such a type).  Everything stays
@@ -52,6 +52,8 @@ _PARSE_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField(CORRUPT, T.Stri
 
 DOC_COLUMNS = ("doc_id", "sport", "group_id", "fetched_at", "landed_at")
 
+_MARKER = "end-of-body"
+
 REASONS = ("null_body", "not_json", "not_object", "wrong_type")
 
 
@@ -92,18 +94,19 @@ _SUSPECT = r"\b(id|homeAway|score|shortDetail|description): (BOOLEAN|OBJECT|ARRA
 
 
 def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read landed feed rows, spread by doc_id when the files give few splits.
+    """Read landed feed rows; ``spark.sql.files.maxPartitionBytes`` sets how finely they are split."""
+    return spark.read.parquet(*paths)
+
+
+def _is_one_value(text: Column) -> Column:
+    """True when the text is exactly one complete JSON value, with nothing after it.
 
-    Decoding is CPU work per document.  A landing of a few large files scans
-    as few partitions, so such a scan is hash-partitioned by doc_id to the
-    cluster's parallelism; redeliveries then share a partition and the
-    later per-doc_id deduplication needs no second shuffle.
+    Spark's parsers stop after the first value.  Put into an array before a marker, the
+    text is one value only if the array has two elements and the marker is the last.
     """
-    raw = spark.read.parquet(*paths)
-    parallelism = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < parallelism:
-        raw = raw.repartition(parallelism, "doc_id")
-    return raw
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(items) == 2) & (F.element_at(items, -1) == _MARKER), F.lit(False))
 
 
 def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
@@ -120,7 +123,7 @@ def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     variant = F.try_parse_json(text)
     reason = (F.when(text.isNull(), F.lit("null_body"))
-              .when(variant.isNull(), F.lit("not_json"))
+              .when(~_is_one_value(text), F.lit("not_json"))
               # Valid JSON text is an object exactly when it opens with a brace.
               .when(~text.rlike(r"^\s*\{"), F.lit("not_object"))
               .when(F.col("_parsed")[CORRUPT].isNotNull(), F.lit("wrong_type"))

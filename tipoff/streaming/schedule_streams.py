@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import types as T
 
 from tipoff.operators import standings as st
 from tipoff.sources.schedule import SCHEDULE_COLUMNS, SNAPSHOT_KEYS, scan_schedule
@@ -47,8 +48,8 @@ def refresh_standings(stream: DataFrame, store_dir: str, checkpoint: str, confer
         spark = batch.sparkSession
         games = scan_schedule(batch)
         rows = st.team_games(st.game_columns(st.completed_games(games), KEYS), KEYS)
-        (st.team_totals(rows, KEYS).withColumn("snapshot_id", F.unix_micros("snapshot_ts"))
-         .write.mode("overwrite").partitionBy("snapshot_id").parquet(_batch_path(totals_dir, batch_id)))
+        added = st.team_totals(rows, KEYS).withColumn("snapshot_id", F.unix_micros("snapshot_ts"))
+        (added.write.mode("overwrite").partitionBy("snapshot_id").parquet(_batch_path(totals_dir, batch_id)))
         seen = batch.groupBy("sport", "season").agg(F.max("snapshot_ts").alias("snapshot_ts"))
         previous = latest_batch_before(spark, newest_dir, batch_id)
         if previous is not None:
@@ -66,7 +67,9 @@ def refresh_standings(stream: DataFrame, store_dir: str, checkpoint: str, confer
             cond = ((F.col("snapshot_id") == F.lit(r["snapshot_id"])) & (F.col("sport") == F.lit(r["sport"]))
                     & (F.col("season") == F.lit(r["season"])))
             keep = cond if keep is None else keep | cond
-        totals = (spark.read.parquet(totals_dir).where(F.col("batch_id") <= batch_id).where(keep)
+        # Before the first completed game there is no file to take the columns from.
+        stored = T.StructType([*added.schema.fields, T.StructField("batch_id", T.LongType())])
+        totals = (spark.read.schema(stored).parquet(totals_dir).where(F.col("batch_id") <= batch_id).where(keep)
                   .where(F.col("conference_id") == F.lit(conference_id))
                   .groupBy(*KEYS, "team_id", "conference_id")
                   .agg(*[F.sum(c).alias(c) for c in st.COUNT_COLUMNS]))
