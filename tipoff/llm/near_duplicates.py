@@ -150,8 +150,11 @@ def open_pairs(stars: DataFrame, component: DataFrame) -> DataFrame:
     around = stored(stars.join(centres, "b").join(component.withColumnRenamed("node", "a"), "a", "left")
                     .withColumn("component", F.coalesce("component", "a")), "around-centres")
     shingle = around.select("b", "a", "component", F.explode("beyond").alias("shingle"))
-    mixed = (shingle.groupBy("b", "shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("b", "shingle"))
+    # An added word makes several new shingles, shared by the same texts; one of them gives all pairs.
+    mixed = (shingle.groupBy("b", "shingle")
+             .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("a").alias("n"),
+                  F.bit_xor(F.xxhash64("a")).alias("texts")).where("x <> y")
+             .groupBy("b", "n", "texts").agg(F.min("shingle").alias("shingle")).select("b", "shingle"))
     shared = stored(shingle.join(mixed, ["b", "shingle"]), "shared-shingles")
     other = [F.col("a").alias("a2"), F.col("component").alias("component2")]
     alike = (shared.join(shared.select("b", "shingle", *other), ["b", "shingle"])
