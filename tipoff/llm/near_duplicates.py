@@ -30,7 +30,9 @@ SKETCHES = 16
 MINIMA = 3
 SIMILARITY = 0.8
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-NO_LIMIT = 2**31 - 1
+#: Near texts have at most this share of both texts' shingles in one of them only.
+DIFFERENT = (1 - SIMILARITY) / (1 + SIMILARITY)
+ROUNDING = 1e-6
 
 
 def labelled_shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +108,13 @@ def aligned(left: np.ndarray, right: np.ndarray) -> float:
 
 
 def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
-    """Compare pairs of texts.
+    """Compare pairs of a central text and another.
 
-    ``similar`` tells whether they reach the threshold.  ``beyond`` has the right text's
-    shingles that the left one lacks.  Where a pair is not similar, a third text that is
-    similar to the right one either has some of these, or at most ``reach`` shingles.
+    ``similar`` tells whether they reach the threshold, ``size`` counts the right text's
+    shingles, and ``differs`` has the shingles that only one of the two has.  ``reordered``
+    marks texts that have enough in common, but in another order.  A text near to the right
+    one, where one of them has too little in common with the centre, differs from the centre
+    in at least ``fewest`` of the same shingles.
     """
     rows = []
     for at in range(0, len(left), 64):
@@ -120,21 +124,19 @@ def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         half = len(texts) // 2
         for a, b in zip(parts[:half], parts[half:]):
             similar = aligned(a, b) >= SIMILARITY
-            beyond = np.setdiff1d(b, a, assume_unique=True)
-            common, reach = len(b) - len(beyond), 0
-            if not similar:
-                needed = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
-                # A text that holds the other's shingles in another order says nothing about third ones.
-                reach = int(common / needed * (len(a) + len(b))) - len(b) if common < needed else NO_LIMIT
-            rows.append((similar, beyond.view(np.int64), len(b), reach))
-    return pd.DataFrame(rows, columns=["similar", "beyond", "size", "reach"])
+            differs = np.setxor1d(a, b, assume_unique=True)
+            allowed = DIFFERENT * (len(a) + len(b))
+            near = len(differs) <= allowed + ROUNDING
+            fewest = (len(differs) * (1 - DIFFERENT) if near else len(differs) - allowed) / 2
+            rows.append((similar, differs.view(np.int64), len(b), near and not similar, fewest - ROUNDING))
+    return pd.DataFrame(rows, columns=["similar", "differs", "size", "reordered", "fewest"])
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) with what ``compared`` says of the texts of b and a."""
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("right"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("left"))
-    fields = "similar boolean, beyond array<long>, size int, reach int"
+    fields = "similar boolean, differs array<long>, size int, reordered boolean, fewest double"
     return stored(pairs.join(a, "a").join(b, "b").select("a", "b", F.pandas_udf(compared, fields)("left", "right")
                                                          .alias("c")).select("a", "b", "c.*"), "compared")
 
@@ -142,26 +144,34 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def open_pairs(stars: DataFrame, component: DataFrame) -> DataFrame:
     """Pairs around the same centre that may be similar though they are in different components.
 
-    ``stars`` are the centres' comparisons.  Two texts are a pair if they share a shingle that
-    their centre lacks, or if one is short enough to be like the other all the same.
+    ``stars`` are the centres' comparisons.  Two near texts differ from each other in few
+    shingles, so where they differ from their centre in many, most of these are the same.
+    Each text's differences are put in order, the rarest first.  From the first one that a
+    pair shares, both texts must have as many left as the pair has to share; only rare
+    differences leave that many, so few pairs meet.
     """
     centres = (stars.groupBy("b").agg(F.count("a").alias("n"), F.min("similar").alias("all_similar"))
                .where("n > 1 and not all_similar").select("b"))
     around = stored(stars.join(centres, "b").join(component.withColumnRenamed("node", "a"), "a", "left")
-                    .withColumn("component", F.coalesce("component", "a")), "around-centres")
-    shingle = around.select("b", "a", "component", F.explode("beyond").alias("shingle"))
-    # An added word makes several new shingles, shared by the same texts; one of them gives all pairs.
-    mixed = (shingle.groupBy("b", "shingle")
-             .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("a").alias("n"),
-                  F.bit_xor(F.xxhash64("a")).alias("texts")).where("x <> y")
-             .groupBy("b", "n", "texts").agg(F.min("shingle").alias("shingle")).select("b", "shingle"))
-    shared = stored(shingle.join(mixed, ["b", "shingle"]), "shared-shingles")
-    other = [F.col("a").alias("a2"), F.col("component").alias("component2")]
-    alike = (shared.join(shared.select("b", "shingle", *other), ["b", "shingle"])
-             .where("a > a2 and component <> component2"))
-    short = (around.where("reach > 0").select("b", "a", "component", "reach")
-             .join(around.select("b", "size", *other), "b").where("size <= reach and component <> component2"))
-    return (alike.select("a", "a2").union(short.select(F.greatest("a", "a2"), F.least("a", "a2")))
+                    .withColumn("component", F.coalesce("component", "a"))
+                    .withColumn("apart", F.size("differs")), "around-centres")
+    text = ["b", "a", "component", "size", "apart", "fewest"]
+    shingle = around.select(*text, F.explode("differs").alias("shingle"))
+    shared = (shingle.groupBy("b", "shingle")
+              .agg(F.count("a").alias("n"), (F.min("component") < F.max("component")).alias("mixed")).where("n > 1"))
+    ordered = (shingle.join(shared, ["b", "shingle"]).groupBy(*text)
+               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "mixed"))).alias("shared")))
+    rare = stored(ordered.select(*text, F.size("shared").alias("all"), F.posexplode("shared").alias("place", "s"))
+                  .withColumn("left", F.col("all") - F.col("place")).where("s.mixed and left >= fewest")
+                  .select("b", "s.shingle", "a", "component", "size", "apart", "left"), "rare-differences")
+    other = [F.col(c).alias(f"{c}2") for c in ("a", "component", "size", "apart", "left")]
+    needed = (F.col("apart") + F.col("apart2") - DIFFERENT * (F.col("size") + F.col("size2"))) / 2 - ROUNDING
+    alike = (rare.join(rare.select("b", "shingle", *other), ["b", "shingle"])
+             .where("a > a2 and component <> component2").where(F.least("left", "left2") >= needed))
+    moved = (around.where("reordered").select("b", "a", "component", "size")
+             .join(around.select("b", *other[:3]), "b").where("component <> component2")
+             .where(F.least("size", "size2") >= SIMILARITY * F.greatest("size", "size2") - ROUNDING))
+    return (alike.select("a", "a2").union(moved.select(F.greatest("a", "a2"), F.least("a", "a2")))
             .select("a", F.col("a2").alias("b")).distinct())
 
 
