@@ -19,6 +19,7 @@ import json
 import os
 import zlib
 from collections import defaultdict
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -62,10 +63,15 @@ class PieceTokenizer:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def count_words(self, piece: str) -> int:
+        if piece.isalpha() and (piece.isascii() or (is_normalized("NFC", piece) and piece.lower().isalpha())):
+            return 1
+        return len(self.words.findall(piece.lower() if piece.isascii()
+                                      else self.tokenizer.normalizer.normalize_str(piece)))
+
     def learn(self, new: list[str]) -> None:
         """Encode runs that hold no special token."""
-        counts = [len(self.words.findall(p.lower() if p.isascii() else self.tokenizer.normalizer.normalize_str(p)))
-                  for p in new]
+        counts = map(self.count_words, new)
         ids = self.ids(" ".join(new))
         ends = np.concatenate(([0], np.flatnonzero(self.ends_word[ids]) + 1)) * ids.itemsize
         cuts, packed = ends[np.cumsum([0, *counts])].tolist(), ids.tobytes()
@@ -76,7 +82,7 @@ class PieceTokenizer:
         cut = [pieces(text) for text in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
+        new = [p for p in set().union(*cut) if p not in self.known]
         plain = [p for p in new if "<" not in p or not any(s in p for s in self.specials)]
         for at in range(0, len(plain), JOINED_PIECES):
             self.learn(plain[at:at + JOINED_PIECES])
