@@ -26,6 +26,20 @@ def load_feed(tables_dir: str) -> list[dict]:
     return rows
 
 
+def _with_text(kind: type) -> type:
+    """A number type that keeps its JSON text."""
+    class Number(kind):
+        def __new__(cls, text):
+            number = super().__new__(cls, text)
+            number.text = text
+            return number
+    return Number
+
+
+def parse(body: str):
+    return json.loads(body, parse_int=_with_text(int), parse_float=_with_text(float))
+
+
 def _scalar_ok(v) -> bool:
     return v is None or (isinstance(v, (str, int, float)) and not isinstance(v, bool))
 
@@ -72,7 +86,7 @@ def reason(body) -> str | None:
     if body is None:
         return "null_body"
     try:
-        doc = json.loads(body)
+        doc = parse(body)
     except ValueError:
         return "not_json"
     if not isinstance(doc, dict):
@@ -83,7 +97,7 @@ def reason(body) -> str | None:
 def _text(v):
     if v is None or isinstance(v, str):
         return v
-    return json.dumps(v)
+    return v.text
 
 
 def board(doc: dict) -> list[dict]:
@@ -124,7 +138,7 @@ def documents(rows: list[dict]) -> dict[int, dict]:
             continue
         d = dict(r)
         d["reason"] = reason(r["body"])
-        d["doc"] = json.loads(r["body"]) if d["reason"] is None else None
+        d["doc"] = parse(r["body"]) if d["reason"] is None else None
         out[r["doc_id"]] = d
     return out
 

@@ -22,6 +22,7 @@ from tipoff.sources.feed import DOC_COLUMNS, decode_feed, distinct_documents
 
 SCOPE = ("sport", "group_id")
 MAX_LITERAL_SCOPES = 200
+MAX_LITERAL_DOCUMENTS = 1000
 
 
 def latest_schedule_snapshot(schedule: DataFrame, scope: Sequence[str] = ("sport", "season")) -> DataFrame:
@@ -75,6 +76,17 @@ def latest_snapshot(feed: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
         *scope, "doc_id", "fetched_at", "landed_at")
 
 
+def chosen_documents(feed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The feed rows of the ``chosen`` documents, found by literal ids so that no body is shuffled.
+
+    Beyond ``MAX_LITERAL_DOCUMENTS`` documents the ids are joined instead.
+    """
+    ids = [row["doc_id"] for row in chosen.select("doc_id").limit(MAX_LITERAL_DOCUMENTS + 1).collect()]
+    if len(ids) <= MAX_LITERAL_DOCUMENTS:
+        return feed.where(F.col("doc_id").isin(ids))
+    return feed.join(chosen.select("doc_id"), "doc_id", "left_semi")
+
+
 def previous_documents(docs: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Each document's predecessor in its scope by (fetched_at, doc_id).
 

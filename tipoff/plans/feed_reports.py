@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import feed_quality
 from tipoff.operators import scoreboard as sb
-from tipoff.operators.snapshots import (decodable_documents, latest_schedule_snapshot, latest_snapshot,
-                                        previous_documents)
+from tipoff.operators.live_records import live_records
+from tipoff.operators.snapshots import (chosen_documents, decodable_documents, latest_schedule_snapshot,
+                                        latest_snapshot, previous_documents)
 from tipoff.session import table_path
 from tipoff.sources.feed import decode_feed, distinct_documents, read_feed
-from tipoff.sources.schedule import read_schedule
+from tipoff.sources.schedule import read_schedule, scan_schedule
 
 SCOPE = ["sport", "group_id"]
 
@@ -81,10 +82,9 @@ def current_boards(raw_feed: DataFrame) -> DataFrame:
     """Rows of every scope's current document, with its group and doc_id.
 
     The winners are chosen on document metadata; only their rows are then
-    decoded and flattened, through a semi join on the few winning doc_ids.
+    decoded and flattened.
     """
-    winners = latest_snapshot(raw_feed).select("doc_id", "group_id")
-    chosen = raw_feed.join(winners.select("doc_id"), "doc_id", "left_semi")
+    chosen = chosen_documents(raw_feed, latest_snapshot(raw_feed))
     rows = sb.flatten_documents(decode_feed(chosen), ("doc_id", "sport", "group_id"))
     return rows.dropDuplicates(["doc_id", *sb.POSITION_COLUMNS]).select(
         "sport", "group_id", "doc_id", *sb.POSITION_COLUMNS, *sb.BOARD_COLUMNS)
@@ -119,6 +119,12 @@ def game_latest_feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_observations(_rows_with_fetch(feed(spark, tables_dir)))
 
 
+def live_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season records that count games as soon as the feed reports them as final."""
+    current = latest_schedule_snapshot(read_schedule(spark, table_path(tables_dir, "game_schedule")))
+    return live_records(scan_schedule(current), game_latest_feed_status(spark, tables_dir))
+
+
 def score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games whose latest final feed score differs from the current schedule's."""
     fed = game_latest_feed_status(spark, tables_dir).where(F.col("status").startswith("Final"))
@@ -170,10 +176,6 @@ def scoreboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("change_kind").isNotNull())
 
 
-def feed_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_quality.quarantine(feed(spark, tables_dir))
-
-
 def late_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = decodable_documents(feed(spark, tables_dir))
     return feed_quality.late_documents(docs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import conferences as conf
-from tipoff.operators import game_state, schedule_quality, seasons
+from tipoff.operators import game_state, race, schedule_quality, seasons
 from tipoff.plans.standings_reports import current_schedule, schedule, season_records
 from tipoff.session import read_table
 
@@ -113,3 +113,7 @@ def close_game_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def game_margin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.game_margin_distribution(current_schedule(spark, tables_dir))
+
+
+def conference_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return race.conference_race(current_schedule(spark, tables_dir))

@@ -54,6 +54,12 @@ DOC_COLUMNS = ("doc_id", "sport", "group_id", "fetched_at", "landed_at")
 
 _MARKER = "end-of-body"
 
+# A number with a fraction or an exponent, or -0, after all that comes before it: strings,
+# whole numbers and other signs.
+_NUMBER_TEXT = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!-0(?![0-9.eE]))-?[0-9]++(?![.eE]))*+)'
+                r'(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
+_MAY_HOLD_NUMBER_TEXT = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
+
 REASONS = ("null_body", "not_json", "not_object", "wrong_type")
 
 
@@ -109,6 +115,14 @@ def _is_one_value(text: Column) -> Column:
     return F.coalesce((F.size(items) == 2) & (F.element_at(items, -1) == _MARKER), F.lit(False))
 
 
+def _with_number_text(text: Column) -> Column:
+    """The JSON text with quotes around the numbers that ``from_json`` would write in another way.
+
+    A quoted number is no more of an array, object or integer than a bare one, so types are judged alike.
+    """
+    return F.when(text.rlike(_MAY_HOLD_NUMBER_TEXT), F.regexp_replace(text, _NUMBER_TEXT, '$1"$2"')).otherwise(text)
+
+
 def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the typed document), ``reason`` (null when decodable),
     ``decodable`` and ``event_count`` to each landed feed row.
@@ -119,7 +133,7 @@ def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     document is not decodable.
     """
     text = F.col(body)
-    parsed = F.from_json(text, _PARSE_SCHEMA,
+    parsed = F.from_json(_with_number_text(text), _PARSE_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     variant = F.try_parse_json(text)
     reason = (F.when(text.isNull(), F.lit("null_body"))
