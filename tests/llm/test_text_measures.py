@@ -53,6 +53,18 @@ def test_kept_rows_keep_their_columns(docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("variant", ["", " {}"])
+def test_copies_do_not_shut_out_other_texts(spark, variant):
+    """Made-up texts: most rows are copies, or near copies, of the first one."""
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("aeinrst"), 3)) for _ in range(100)]
+    texts = [" ".join(rng.choice(words, 150)) for _ in range(312)]
+    rows = [(text, "de" if k < 12 else "en") for k, text in enumerate(texts)]
+    rows += [(texts[0] + variant.format(words[k]), "de") for k in range(40)]
+    table = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    assert quality_rules.keep_good(table).where("lang = 'de'").count() == 52
+
+
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(1)
     codes, n = np.unique(rng.integers(0, 8, (500, 4)) @ (1 << np.array([18, 12, 6, 0])), return_counts=True)
