@@ -114,5 +114,8 @@ def test_context_and_checksums():
     """The numbers are the published examples of their formats, not real ones."""
     text = "IBAN GB82 WEST 1234 5698 7654 32, ssn 123-45-6789. Code 123-45-6789. GB83 WEST 1234 5698 7654 32"
     assert [str(s) for s in personal_data.find(text)][:2] == ["iban:5:32", "national:38:49"]
+    assert personal_data.redact("SSN 123-45-6789 2020") == "SSN [NATIONAL] 2020"
+    assert personal_data.redact("IBAN GB82 WEST 1234 5698 7654 32 BIC: X, DE12 DE89 3704 0044 0532 0130 00 BLZ") == (
+        "IBAN [IBAN] BIC: X, DE12 [IBAN] BLZ")
     assert personal_data.redact("mail a@b.example now") == "mail [EMAIL] now"
     assert personal_data.redact(None) is None and personal_data.find("9" * 200_000) == []

@@ -7,7 +7,7 @@ email       a local part, ``@`` and a dotted domain                  the pattern
 ip          four dotted numbers                                      each at most 255
 card        12 to 19 digits with single spaces or hyphens            Luhn checksum
 phone       ``+`` and 9 to 15 digits                                 the digit count
-iban        two letters, two digits, 11 to 30 letters and digits     mod-97 checksum
+iban        two letters and digits up to the country's length        mod-97 checksum
 national    three, two and four digits joined by hyphens             context words
 ==========  =======================================================  ==================
 
@@ -35,8 +35,19 @@ LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-NATIONAL = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+NATIONAL = re.compile(r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])")
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+#: What follows the country and check digits, by country; other countries may have any length.
+ACCOUNT = {country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+           for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
+ANY_ACCOUNT = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 
 #: Score of a confirmed span before its context is read, and the score needed to report it.
 SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.95, "national": 0.4}
@@ -91,6 +102,16 @@ def emails(text: str):
             free = match.end()
 
 
+def accounts(text: str):
+    """Find account numbers; the search goes on after each one, or after the start of what is none."""
+    free = 0
+    for match in IBAN.finditer(text):
+        rest = ACCOUNT.get(match[0][:2], ANY_ACCOUNT).match(text, match.end())
+        if match.start() >= free and rest and mod_97((match[0] + rest[0]).replace(" ", "")):
+            free = rest.end()
+            yield match.start(), free
+
+
 def proposals(text: str):
     """(kind, start, end) of all confirmed spans."""
     if "@" in text:
@@ -102,15 +123,12 @@ def proposals(text: str):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and luhn(digits):
             yield "card", *m.span()
-        elif len(digits) == 9 and NATIONAL.fullmatch(m[0]):
-            yield "national", *m.span()
     if "+" in text:
         for m in PHONE.finditer(text):
             if 9 <= sum(c in "0123456789" for c in m[0]) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("national", *m.span()) for m in NATIONAL.finditer(text))
+    yield from (("iban", *span) for span in accounts(text))
 
 
 def find(text: str | None) -> list[Span]:
