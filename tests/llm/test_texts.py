@@ -28,6 +28,13 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_are_similar():
+    for k in range(1, 1000):
+        shingles = np.arange(5 * k, dtype=np.uint64)
+        assert near_duplicates.aligned(shingles[:4 * k], shingles) == near_duplicates.SIMILARITY
+        assert near_duplicates.aligned(shingles[:4 * k - 1], shingles) < near_duplicates.SIMILARITY
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

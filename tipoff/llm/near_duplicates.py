@@ -85,7 +85,7 @@ def sketch_block(texts: list[str]) -> list[np.ndarray | None]:
 def aligned(left: np.ndarray, right: np.ndarray) -> float:
     """Shingles that match in order over all different ones; 0 where the threshold is out of reach."""
     total = len(left) + len(right)
-    needed = SIMILARITY * total / (1 + SIMILARITY)
+    needed = SIMILARITY * total / (1 + SIMILARITY) - ROUNDING
     if min(len(left), len(right)) < needed:
         return 0.0
     _, at, to = np.intersect1d(left, right, assume_unique=True, return_indices=True)
