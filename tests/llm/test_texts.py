@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -68,7 +69,24 @@ def test_search_ties_nulls_and_shards(spark):
     assert search.search(docs.limit(0), queries).count() == 0
 
 
+def header(name, *more):
+    """A made-up file header: a copyright line, then wrapped sentences in a comment."""
+    text = " ".join(licenses.SENTENCES[n][0] + "." for n in (name, *more))
+    return "/*\n * Copyright (c) 2020 Jane Doe\n *\n * " + "\n * ".join(textwrap.wrap(text, 60)) + "\n */"
+
+
+def gnu(program, kind, version):
+    return (f"This {program} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {kind}"
+            f"\nas published by the Free Software Foundation; either\nversion {version} of the License, or (at your "
+            "option) any later version.")
+
+
 @pytest.mark.parametrize("text, want", [
+    (header("mit-grant", "mit-notice"), ["MIT"]), (header("isc-grant"), ["ISC"]),
+    (header("bsd-grant", "bsd-source", "bsd-binary"), ["BSD-2-Clause"]), (header("agpl-3-any"), ["AGPL-3.0-or-later"]),
+    ("Apache License, Version 2.0\nOther parts\n\n" + header("isc-grant"), ["ISC", "Apache-2.0"]),
+    (gnu("program", "General Public License", "2"), ["GPL-2.0-or-later"]),
+    (gnu("library", "Lesser General Public License", "2.1"), ["LGPL-2.1-or-later"]),
     (None, []), ("", []), ("The licence fee rose.", []),
     ("So it goes. Released under the MIT License. More", ["MIT"]),
     ("menu | about\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),

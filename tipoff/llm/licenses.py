@@ -30,7 +30,10 @@ SENTENCES = {
                    "substantial portions of the Software"],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
                   "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-                  "in all copies"],
+                  "in all copies",
+                  "Permission to use, copy, modify, and distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice and this permission notice appear in "
+                  "all copies"],
     "apache-2": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0",
                  "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                  "in compliance with the License", "Apache License, Version 2.0"],
@@ -38,10 +41,29 @@ SENTENCES = {
               "Licensed under the GNU General Public License, version 3", "GNU General Public License version 3",
               "GNU General Public License v3.0"],
     "gpl-2": ["This work is licensed under the GNU General Public License, version 2",
-              "Licensed under the GNU General Public License, version 2", "GNU General Public License version 2"],
+              "Licensed under the GNU General Public License, version 2", "GNU General Public License version 2",
+              "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+              "General Public License version 2 as published by the Free Software Foundation"],
     "gpl-any": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version"],
+    "gpl-2-any": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                  "General Public License as published by the Free Software Foundation, either version 2 of the "
+                  "License, or (at your option) any later version"],
+    "lgpl-3-any": ["This library is free software: you can redistribute it and/or modify it under the terms of the "
+                   "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 "
+                   "of the License, or (at your option) any later version"],
+    "agpl-3-any": ["This program is free software: you can redistribute it and/or modify it under the terms of the "
+                   "GNU Affero General Public License as published by the Free Software Foundation, either version 3 "
+                   "of the License, or (at your option) any later version"],
+    # Notices with semicolons name the licence in one part and its version in the next.
+    "gpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                  "published by the Free Software Foundation"],
+    "lgpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                   "as published by the Free Software Foundation"],
+    "version-2-any": ["either version 2 of the License, or (at your option) any later version"],
+    "version-2.1-any": ["either version 2.1 of the License, or (at your option) any later version"],
+    "version-3-any": ["either version 3 of the License, or (at your option) any later version"],
     "gpl-no-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
                         "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -64,6 +86,7 @@ SENTENCES = {
 }
 
 #: Licence and the identifiers that state it, in their order.  Of the rules that begin alike the first that holds counts.
+#: Identifiers with two spaces between them follow each other directly.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
@@ -72,6 +95,13 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-2"]),
     ("GPL-3.0-or-later", ["gpl-any", "gpl-no-warranty"]),
+    ("GPL-3.0-or-later", ["gpl-terms  version-3-any"]),
+    ("GPL-2.0-or-later", ["gpl-2-any"]),
+    ("GPL-2.0-or-later", ["gpl-terms  version-2-any"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-any"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms  version-3-any"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms  version-2.1-any"]),
+    ("AGPL-3.0-or-later", ["agpl-3-any"]),
     ("GPL-3.0-only", ["gpl-3"]),
     ("GPL-2.0-only", ["gpl-2"]),
     ("MPL-2.0", ["mpl-2"]),
@@ -83,6 +113,8 @@ RULES = [
 
 NOT_WORDS = r"[^\p{L}\p{N}.]+|\.(?![\p{L}\p{N}])"
 SENTENCE_END = r"[.!?;:]+(?:\s+|$)"
+#: A line without letters and digits, as between the paragraphs of a comment, ends a sentence too.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 #: Every known sentence holds one of these, so texts without them need no further look.
 TRIGGERS = r"(?i)licen[cs]e|permission|redistribut|warranty|public domain"
 
@@ -99,11 +131,20 @@ def known_sentences() -> dict[str, str]:
             for name, texts in SENTENCES.items() for text in texts}
 
 
-def sentence_ids(text: Column, breaks: str) -> Column:
-    """Identifiers of the known sentences of a text that is cut at ``breaks``, in their order."""
+def sentence_ids(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in their order.
+
+    What stands between two sentence ends is known as a whole, or else line by line.
+    """
     known = F.create_map(*[F.lit(x) for pair in known_sentences().items() for x in pair])
-    words = F.transform(F.split(text, breaks), lambda s: F.trim(F.regexp_replace(F.lower(s), NOT_WORDS, " ")))
-    return F.filter(F.transform(words, lambda s: F.try_element_at(known, s)), lambda name: name.isNotNull())
+
+    def name(part: Column) -> Column:
+        return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(part), NOT_WORDS, " ")))
+
+    parts = F.split(text, rf"{SENTENCE_END}|{PARAGRAPH_END}")
+    names = F.transform(parts, lambda part: F.when(name(part).isNotNull(), F.array(name(part)))
+                        .otherwise(F.transform(F.split(part, "\n"), name)))
+    return F.array_compact(F.flatten(names))
 
 
 def stated_licenses(ids: Column) -> Column:
@@ -119,16 +160,13 @@ def stated_licenses(ids: Column) -> Column:
 def with_licenses(docs: DataFrame) -> DataFrame:
     """Add ``sentences`` and ``licenses``, arrays of identifiers and SPDX names, to rows with a ``text``.
 
-    Sentences end at punctuation or, as in headings and lists, with their line; a
-    sentence that is wrapped over several lines is found as well.  Both arrays are
+    Sentences end at punctuation, at blank lines or, as in headings and lists, with their
+    line; a sentence that is wrapped over several lines is found as well.  Both arrays are
     empty for null and empty texts and where no licence is stated.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    by_line = sentence_ids(text, rf"{SENTENCE_END}|\n")
-    wrapped = sentence_ids(text, SENTENCE_END)
     nothing = F.array().cast("array<string>")
-    ids = F.when(text.rlike(TRIGGERS), F.when(F.size(by_line) >= F.size(wrapped), by_line).otherwise(wrapped)
-                 ).otherwise(nothing)
+    ids = F.when(text.rlike(TRIGGERS), sentence_ids(text)).otherwise(nothing)
     found = docs.withColumn("sentences", ids)
     return found.withColumn("licenses", F.when(F.size("sentences") > 0, stated_licenses(F.col("sentences")))
                             .otherwise(nothing))
