@@ -29,6 +29,17 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_a_class_is_kept(spark):
+    """Made-up rows: repeated ones, copies without a doc_id, and one doc_id with two texts."""
+    words = [f"w{k}" for k in range(100)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "new"]), " ".join(reversed(words))
+    rows = [(None, text), (2, near), (2, near), (1, text), (1, text), (1, other), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [tuple(r) for r in near_duplicates.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (1, other), (None, "alone")], key=str)
+    assert [r.class_id for r in near_duplicates.classes(docs).where("doc_id is not null").collect()] == [1] * 5
+
+
 def test_pairs_at_the_threshold_are_similar():
     for k in range(1, 1000):
         shingles = np.arange(5 * k, dtype=np.uint64)

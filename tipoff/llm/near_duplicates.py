@@ -133,9 +133,9 @@ def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) with what ``compared`` says of the texts of b and a."""
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("right"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("left"))
+    """The ``pairs`` (a, b) of row numbers with what ``compared`` says of the texts of b and a."""
+    a = texts.select(F.col("row").alias("a"), F.col("text").alias("right"))
+    b = texts.select(F.col("row").alias("b"), F.col("text").alias("left"))
     fields = "similar boolean, differs array<long>, size int, reordered boolean, fewest double"
     return stored(pairs.join(a, "a").join(b, "b").select("a", "b", F.pandas_udf(compared, fields)("left", "right")
                                                          .alias("c")).select("a", "b", "c.*"), "compared")
@@ -175,26 +175,33 @@ def open_pairs(stars: DataFrame, component: DataFrame) -> DataFrame:
             .select("a", F.col("a2").alias("b")).distinct())
 
 
-def classes(docs: DataFrame) -> DataFrame:
-    """Class of every row of ``docs`` (doc_id, text): columns doc_id, class_id.
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store the rows of ``docs`` as ``doc``, each with a ``row`` number of its own, its text's digest and sketches."""
+    def sketched(texts: pd.Series) -> pd.Series:
+        return pd.Series([row for block in text_blocks(texts) for row in sketch_block(block)])
+
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"),
+                              F.sha2("text", 256).alias("digest"),
+                              F.pandas_udf(sketched, "array<long>")("text").alias("sketches")), "sketches")
 
-    A class is a connected group of near texts, named by its smallest doc_id.
+
+def first_rows(rows: DataFrame) -> DataFrame:
+    """The first row of the class of every text with a word: columns digest, first (no_id, doc_id, row).
+
+    A class is a connected group of near texts.  Its first row has the smallest
+    doc_id, null coming last, and of several such rows the smallest number.
 
     Equal texts are taken together first.  Within a sketch's bucket every text
     is aligned with a central one, which joins large groups of copies at a
     linear cost.  Texts still in different classes are then aligned with
     each other where the first comparison leaves it possible that they are near.
     """
-    docs = docs.select("doc_id", "text")
-
-    def sketched(texts: pd.Series) -> pd.Series:
-        return pd.Series([row for block in text_blocks(texts) for row in sketch_block(block)])
-
-    sketches = stored(docs.select("doc_id", F.sha2("text", 256).alias("digest"),
-                                  F.pandas_udf(sketched, "array<long>")("text").alias("sketches")), "sketches")
-    worded = sketches.where("sketches is not null")
-    different = stored(worded.groupBy("digest").agg(F.min_by("sketches", "doc_id").alias("sketches"),
-                                                    F.min("doc_id").alias("a")), "different-texts")
+    doc_id = F.col("doc.doc_id")
+    first = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "row")
+    different = stored(rows.where("sketches is not null").groupBy("digest")
+                       .agg(F.min_by("sketches", "row").alias("sketches"), F.min("row").alias("a"),
+                            F.min(first).alias("first")), "different-texts")
+    texts = rows.select("row", F.col("doc.text").alias("text"))
     members = different.select("a", F.posexplode("sketches").alias("sketch", "key"))
     filled = members.groupBy("sketch", "key").agg(F.count("a").alias("n")).where("n > 1")
     buckets = stored(members.join(filled, ["sketch", "key"]), "buckets")
@@ -202,23 +209,32 @@ def classes(docs: DataFrame) -> DataFrame:
     central = buckets.groupBy("a").agg(F.sum("n").alias("company"))
     ranked = buckets.join(central, "a").select("sketch", "key", "a", F.struct("company", (-F.col("a")).alias("last")).alias("rank"))
     centres = ranked.groupBy("sketch", "key").agg((-F.max("rank")["last"]).alias("b"))
-    stars = compare(buckets.join(centres, ["sketch", "key"]).where("a <> b").select("a", "b").distinct(), docs)
+    stars = compare(buckets.join(centres, ["sketch", "key"]).where("a <> b").select("a", "b").distinct(), texts)
     links = stars.where("similar").select("a", "b")
     joined = components(links)
-    more = compare(stored(open_pairs(stars, joined), "open-pairs"), docs).where("similar").select("a", "b")
+    more = compare(stored(open_pairs(stars, joined), "open-pairs"), texts).where("similar").select("a", "b")
     if not more.isEmpty():
         joined = components(links.union(more))
 
-    texts = different.join(joined, F.col("a") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "a").alias("class_id"))
-    return (sketches.select("doc_id", F.when(F.col("sketches").isNotNull(), F.col("digest")).alias("digest"))
-            .join(texts, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    grouped = different.join(joined, F.col("a") == F.col("node"), "left").select(
+        "digest", "first", F.coalesce("component", "a").alias("class"))
+    return (grouped.select("digest", "class")
+            .join(grouped.groupBy("class").agg(F.min("first").alias("first")), "class").select("digest", "first"))
+
+
+def classes(docs: DataFrame) -> DataFrame:
+    """Class of every row of ``docs`` (doc_id, text), named by its smallest doc_id: columns doc_id, class_id."""
+    rows = numbered(docs.select("doc_id", "text"))
+    return (rows.select("doc.doc_id", F.when(F.col("sketches").isNotNull(), F.col("digest")).alias("digest"))
+            .join(first_rows(rows), "digest", "left")
+            .select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id")))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate with a smaller doc_id in their class."""
-    copies = classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without a word, and the first row of every class."""
+    rows = numbered(docs)
+    copies = rows.select("row", "digest").join(first_rows(rows), "digest").where("row <> first.row").select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
