@@ -141,6 +141,14 @@ def test_numbers_become_text(spark):
     ("{},{}", "not_json"),
     ('{"events": []}</html>', "not_json"),
     ('{"a": 1, "a": 2, "events": [{"id": "g", "id": "h"}]}', None),
+    ('{"a": 1, "a": 2, "events": [{"id": true}]}', "wrong_type"),
+    ('{"events": [{"id": true, "id": "g"}]}', None),
+    ('{"events": 5, "events": [{"id": "g", "competitions": [{"status": {"period": "1", "period": 2}}]}]}', None),
+    ('{"events": [{"id": "g", "id": false}]}', "wrong_type"),
+    (r'{"events": [{"\u0069d": [1]}]}', "wrong_type"),
+    ('{"events": [{"id": "g", "competitions": [{"competitors": [{"team": {"id": {}}}]}]}]}', "wrong_type"),
+    ('{"events": [5]}', "wrong_type"),
+    ('{"venue": {"id": true}, "events": [{"id": "g"}]}', None),
     ("{}", None),
     ('{"code": 404, "message": "not found"}', None),
     ('{"events": null}', None),
@@ -156,6 +164,20 @@ def test_decode_reasons(spark, body, reason):
         assert got.event_count is None
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    # Made-up documents; the unread boolean id makes the second one take the careful way.
+    game = ('{"id": 1, "id": "é\\"7.10", "competitions": [null, {"competitors": [{"homeAway": "home", "score": 7.10, '
+            '"team": {"id": "S1", "id": -0}}, null, {"homeAway": "away", "homeAway": "AWAY"}], "status": {"period": 2, '
+            '"type": {"shortDetail": "x", "description": "d", "shortDetail": %s}}}]}')
+    bodies = ['{"events": [%s]}' % (game % short) for short in ('null', '"Final: {\\"id\\": true}"')]
+    bodies = [*bodies, *[body[:-1] + ', "venue": {"id": true}}' for body in bodies]]
+    got = sb.scoreboard(_feed(spark, bodies)).orderBy("doc_id", *sb.POSITION_COLUMNS).collect()
+    rows = [tuple(r[c] for c in sb.BOARD_COLUMNS) for r in got]
+    empty = ('é"7.10', None, None, None, None, None, "")
+    full = ('é"7.10', "-0", None, "7.10", None, 2)
+    assert rows == 2 * [empty, (*full, None), empty, (*full, 'Final: {"id": true}')]
+
+
 def test_empty_documents_give_no_rows(spark):
     assert sb.scoreboard(_feed(spark, ["{}", '{"events": []}'])).count() == 0
     assert sb.scoreboard(_feed(spark, ["{}"])).columns == ["doc_id", "sport", *sb.POSITION_COLUMNS,

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.sources.feed import decode_feed
+from tipoff.sources.feed import decode_feed, last_entry
 
 BOARD_COLUMNS = ("game_id", "home_team_id", "away_team_id", "home_score", "away_score",
                  "period", "status")
@@ -61,11 +61,10 @@ def last_competitor(side: str) -> Column:
 
 
 def status_text() -> Column:
-    """``shortDetail`` if the key exists, else ``description`` if it exists, else ''."""
-    t = F.col("competition.status.type")
-    return (F.when(F.map_contains_key(t, "shortDetail"), t["shortDetail"])
-            .when(F.map_contains_key(t, "description"), t["description"])
-            .otherwise(F.lit("")))
+    """``shortDetail`` if the key exists, else ``description`` if it exists, else ''; the last of repeated keys counts."""
+    texts = F.col("competition.status.type")
+    found = F.coalesce(last_entry(texts, "shortDetail"), last_entry(texts, "description"))
+    return F.when(found.isNull(), F.lit("")).otherwise(found["value"])
 
 
 def board_columns() -> list[Column]:

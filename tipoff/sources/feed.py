@@ -9,13 +9,12 @@ object and whose read fields have the expected types, or are null:
 * ``id``, ``homeAway``, ``score``, ``team.id``, ``shortDetail`` and
   ``description`` are strings or numbers (a number is kept as its JSON text).
 
-The structure is decoded once with ``from_json`` against :data:`FEED_SCHEMA`;
-a type conflict marks the record corrupt.  A repeated key is allowed, and the
-last one counts.  A leading brace tells an object from other JSON values,
-and the variant value checks that the scalar fields hold no boolean,
-object or array, which ``from_json`` would otherwise keep as text (only
-for documents whose variant schema shows such a type).  Everything stays
-in the JVM.
+A key may be repeated within an object; its last value counts.
+
+Nearly all documents are decoded by a single ``from_json`` against :data:`FEED_SCHEMA`.
+It cannot tell a boolean, object or array in a text field from text, and reads the
+earlier values of a repeated key as well.  Documents where either may matter are
+read level by level instead, with all strings marked.  Everything stays in the JVM.
 
 Redeliveries carry the same ``doc_id`` and identical values, so each doc_id
 counts once.
@@ -23,6 +22,9 @@ counts once.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +50,11 @@ EVENT = T.StructType([
     T.StructField("competitions", T.ArrayType(COMPETITION)),
 ])
 FEED_SCHEMA = T.StructType([T.StructField("events", T.ArrayType(EVENT))])
-_PARSE_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+# The body stands in a list before a mark of its own; only then is it one complete value.
+_WRAPPED_SCHEMA = T.StructType([
+    T.StructField("values", T.ArrayType(T.StructType([*FEED_SCHEMA.fields, T.StructField("mark", T.LongType())]))),
+    T.StructField(CORRUPT, T.StringType()),
+])
 
 DOC_COLUMNS = ("doc_id", "sport", "group_id", "fetched_at", "landed_at")
 
@@ -58,45 +64,111 @@ _MARKER = "end-of-body"
 # whole numbers and other signs.
 _NUMBER_TEXT = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!-0(?![0-9.eE]))-?[0-9]++(?![.eE]))*+)'
                 r'(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
-_MAY_HOLD_NUMBER_TEXT = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
 
 REASONS = ("null_body", "not_json", "not_object", "wrong_type")
 
 
-def _not_scalar(value: Column) -> Column:
-    """True when a variant holds a boolean, object or array."""
-    return F.coalesce(F.schema_of_variant(value).rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+# A text field that holds no text, or a number that from_json would write in another way, or a
+# key that may be such a field once its escapes are read.
+_NEEDS_CARE = (r'[:\\](?:(?=\s*+(?:[tf{\[]|-?+[0-9]++[.eE]|-0))'
+               r'(?<=(?:"(?:id|homeAway|score|shortDetail|description)"|\s):)|u00[4-7])')
+
+# A string; marked, it starts with an S, and so do the keys.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+
+
+def last_entry(pairs: Column, key: str) -> Column:
+    """The last entry of a decoded map under ``key``, or null; a repeated key has several."""
+    return F.try_element_at(F.filter(F.map_entries(pairs), lambda entry: entry["key"] == key), F.lit(-1))
+
+
+# The careful way of reading is written as SQL text; ``text`` is an expression there.
+_Reader = Callable[[str], str]
+_NUMBERS = itertools.count()
+
+
+def _bound(value: str, use: _Reader) -> str:
+    """``use(value)`` with ``value`` computed once."""
+    name = f"v{next(_NUMBERS)}"
+    return f"transform(array({value}), {name} -> {use(name)})[0]"
+
+
+def _checked(value: str, bad: str) -> str:
+    return f"named_struct('value', {value}, 'bad', coalesce({bad}, false))"
+
+
+def _opens(text: str, sign: str) -> str:
+    return f"startswith({text}, '{sign}')"
+
+
+def _decoded(text: str, sign: str, schema: str) -> str:
+    return f"from_json(if({_opens(text, sign)}, {text}, null), '{schema}')"
+
 
+def _scalar(text: str) -> str:
+    """A marked string or a number as text."""
+    return _checked(f"if({_opens(text, 'S')}, substr({text}, 2), {text})", f"not {text} rlike '^[S0-9-]'")
 
-def _vget(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
 
+def _period(text: str) -> str:
+    return _bound(f"if({text} rlike '^-?[0-9]+$', try_cast({text} as bigint), null)",
+                  lambda number: _checked(number, f"{text} is not null and {number} is null"))
 
-def _varray(value: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(value, path, "array<variant>"),
-                      F.array().cast("array<variant>"))
 
+def _type(text: str) -> str:
+    """A marked object as a map of the texts that the status is taken from."""
+    entries = _bound(f"map_entries({_decoded(text, '{', 'map<string,string>')})", lambda pairs: "filter(array({}), e -> e is not null)".format(
+        ", ".join(f"try_element_at(filter({pairs}, e -> e.key = 'S{key}'), -1)" for key in ("shortDetail", "description"))))
+    texts = f"transform({entries}, e -> struct(substr(e.key, 2) as key, {_scalar('e.value')} as text))"
+    return _bound(texts, lambda found: _checked(
+        f"map_from_entries(transform({found}, t -> struct(t.key, t.text.value)))",
+        f"not {_opens(text, '{')} or exists({found}, t -> t.text.bad)"))
 
-def _bad_scalars(doc: Column) -> Column:
-    """True when a field that must be a string or a number holds anything else."""
-    def competitor_bad(p: Column) -> Column:
-        return (_not_scalar(_vget(p, "$.homeAway")) | _not_scalar(_vget(p, "$.score"))
-                | _not_scalar(_vget(p, "$.team.id")))
 
-    def competition_bad(c: Column) -> Column:
-        return (_not_scalar(_vget(c, "$.status.type.shortDetail"))
-                | _not_scalar(_vget(c, "$.status.type.description"))
-                | F.exists(_varray(c, "$.competitors"), competitor_bad))
+def _object(text: str, read: dict[str, _Reader]) -> str:
+    """A marked object or null, each of its fields read by the function of that name."""
+    def parts(fields: str) -> str:
+        return "struct({})".format(", ".join(f"{use(f'{fields}.S{name}')} as {name}" for name, use in read.items()))
 
-    def event_bad(e: Column) -> Column:
-        return _not_scalar(_vget(e, "$.id")) | F.exists(_varray(e, "$.competitions"), competition_bad)
+    def join(part: str) -> str:
+        values = ", ".join(f"{part}.{name}.value as {name}" for name in read)
+        bad = " or ".join(f"{part}.{name}.bad" for name in read)
+        return _checked(f"if({text} is null, null, struct({values}))", f"{bad} or not {_opens(text, '{')}")
 
-    return F.exists(_varray(doc, "$.events"), event_bad)
+    schema = ", ".join(f"S{name} string" for name in read)
+    return _bound(_decoded(text, "{", schema), lambda fields: _bound(parts(fields), join))
 
 
-# A read field whose merged variant type is one of these may hold a value that
-# is neither a string nor a number; only then are the fields checked one by one.
-_SUSPECT = r"\b(id|homeAway|score|shortDetail|description): (BOOLEAN|OBJECT|ARRAY|VARIANT)"
+def _objects(text: str, read: _Reader) -> str:
+    """A marked list of objects or nulls, each read by ``read``."""
+    item = f"v{next(_NUMBERS)}"
+    return _bound(f"transform({_decoded(text, '[', 'array<string>')}, {item} -> {read(item)})", lambda found: _checked(
+        f"transform({found}, i -> i.value)", f"not {_opens(text, '[')} or exists({found}, i -> i.bad)"))
+
+
+def _team(text: str) -> str:
+    return _object(text, {"id": _scalar})
+
+
+def _competitor(text: str) -> str:
+    return _object(text, {"homeAway": _scalar, "score": _scalar, "team": _team})
+
+
+def _status(text: str) -> str:
+    return _object(text, {"period": _period, "type": _type})
+
+
+def _competition(text: str) -> str:
+    return _object(text, {"competitors": lambda items: _objects(items, _competitor), "status": _status})
+
+
+def _event(text: str) -> str:
+    return _object(text, {"id": _scalar, "competitions": lambda items: _objects(items, _competition)})
+
+
+def _read_by_level(marked: str) -> Column:
+    """The events of a JSON object, all strings marked, and whether a field that is read has a wrong type."""
+    return F.expr(_objects(f"from_json({marked}, 'Sevents string').Sevents", _event))
 
 
 def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
@@ -115,14 +187,6 @@ def _is_one_value(text: Column) -> Column:
     return F.coalesce((F.size(items) == 2) & (F.element_at(items, -1) == _MARKER), F.lit(False))
 
 
-def _with_number_text(text: Column) -> Column:
-    """The JSON text with quotes around the numbers that ``from_json`` would write in another way.
-
-    A quoted number is no more of an array, object or integer than a bare one, so types are judged alike.
-    """
-    return F.when(text.rlike(_MAY_HOLD_NUMBER_TEXT), F.regexp_replace(text, _NUMBER_TEXT, '$1"$2"')).otherwise(text)
-
-
 def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the typed document), ``reason`` (null when decodable),
     ``decodable`` and ``event_count`` to each landed feed row.
@@ -133,24 +197,32 @@ def decode_feed(feed: DataFrame, body: str = "body") -> DataFrame:
     document is not decodable.
     """
     text = F.col(body)
-    parsed = F.from_json(_with_number_text(text), _PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    variant = F.try_parse_json(text)
+    mark = F.xxhash64(text)
+    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit(',{"mark":'), mark, F.lit("}]}")),
+                         _WRAPPED_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    values = F.col("_parsed.values")
+    is_object = text.rlike(r"^\s*\{")
+    plain = F.coalesce(F.col("_parsed")[CORRUPT].isNull() & (F.size(values) == 2) & (values[1]["mark"] == mark)
+                       & is_object & ~text.rlike(_NEEDS_CARE), F.lit(False))
+    marked = F.when(~F.col("_plain") & F.col("_one_value") & is_object,
+                    F.regexp_replace(F.regexp_replace(text, _NUMBER_TEXT, '$1"$2"'), _STRING, '"S$1'))
+    read = F.when(F.col("_plain"), F.struct(values[0]["events"].alias("value"), F.lit(False).alias("bad"))).when(
+        F.col("_marked").isNotNull(), _read_by_level("_marked"))
     reason = (F.when(text.isNull(), F.lit("null_body"))
-              .when(~_is_one_value(text), F.lit("not_json"))
+              .when(~F.col("_one_value"), F.lit("not_json"))
               # Valid JSON text is an object exactly when it opens with a brace.
-              .when(~text.rlike(r"^\s*\{"), F.lit("not_object"))
-              .when(F.col("_parsed")[CORRUPT].isNotNull(), F.lit("wrong_type"))
-              .when(F.schema_of_variant(variant).rlike(_SUSPECT) & _bad_scalars(variant),
-                    F.lit("wrong_type")))
-    decoded = feed.withColumn("_parsed", parsed).withColumn("reason", reason)
+              .when(~is_object, F.lit("not_object"))
+              .when(F.col("_read.bad"), F.lit("wrong_type")))
+    decoded = (feed.withColumn("_parsed", parsed).withColumn("_plain", plain)
+               .withColumn("_one_value", F.col("_plain") | _is_one_value(text))
+               .withColumn("_marked", marked).withColumn("_read", read).withColumn("reason", reason))
     return (decoded
             .withColumn("decodable", F.col("reason").isNull())
             .withColumn("doc", F.when(F.col("decodable"),
-                                      F.struct(F.col("_parsed.events").alias("events"))))
+                                      F.struct(F.col("_read.value").alias("events"))))
             .withColumn("event_count",
                         F.when(F.col("decodable"), F.coalesce(F.size("doc.events"), F.lit(0))).cast("int"))
-            .drop("_parsed"))
+            .drop("_parsed", "_plain", "_one_value", "_marked", "_read"))
 
 
 def distinct_documents(feed: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
