@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import conferences as conf
-from tipoff.operators import game_state, race, schedule_quality, seasons
+from tipoff.operators import game_state, race, schedule_quality, seasons, seeding
 from tipoff.plans.standings_reports import current_schedule, schedule, season_records
 from tipoff.session import read_table
 
@@ -117,3 +117,11 @@ def game_margin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conference_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return race.conference_race(current_schedule(spark, tables_dir))
+
+
+def conference_tournament_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seeding.tournament_seeds(current_schedule(spark, tables_dir))
+
+
+def title_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seeding.title_odds(current_schedule(spark, tables_dir))
