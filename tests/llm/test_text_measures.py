@@ -86,8 +86,18 @@ def test_language_model_scores(docs):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert r.score < 0 and math.isfinite(r.score)
+    # The base gives each unknown word the share of all; spelled evenly from 64 letters, they share it.
     held_out = [r for r in rows if r.held_out and r.doc_id > 8]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    letters = sum(len(w) + 1 for r in held_out for w in tokens[r.doc_id] if w and w not in counts)
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) - letters * math.log10(64)
+
+
+def test_word_probabilities_add_up_to_one_at_most():
+    counts = np.array([7.0, 2.0, 1.0])
+    words = pitman_yor.WordRestaurant(10, 3, 1, 0.5, np.arange(3), counts)
+    known, unknown = np.array([0.1, 0.05, 0.05]), np.full(800, 0.001)
+    total = words.mix(counts, known).sum() + words.mix(np.zeros(800), unknown).sum()
+    assert 0.95 < total <= 1
 
 
 def test_language_model_without_training_rows(docs):

@@ -153,5 +153,8 @@ def test_context_and_checksums():
     assert personal_data.redact("SSN 123-45-6789 2020") == "SSN [NATIONAL] 2020"
     assert personal_data.redact("IBAN GB82 WEST 1234 5698 7654 32 BIC: X, DE12 DE89 3704 0044 0532 0130 00 BLZ") == (
         "IBAN [IBAN] BIC: X, DE12 [IBAN] BLZ")
+    zeros = "0" * 5000  # more digits than int() reads
+    assert personal_data.redact(f"1.2.3.{zeros} 1.2.{zeros}7.255 1.2.{zeros}256.4") == (
+        f"[IP] [IP] 1.2.{zeros}256.4")
     assert personal_data.redact("mail a@b.example now") == "mail [EMAIL] now"
     assert personal_data.redact(None) is None and personal_data.find("9" * 200_000) == []

@@ -117,7 +117,7 @@ def proposals(text: str):
     if "@" in text:
         yield from (("email", *span) for span in emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
