@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import conferences as conf
-from tipoff.operators import game_state, race, schedule_quality, seasons, seeding
+from tipoff.operators import game_state, race, schedule_quality, seasons, seeding, splits
 from tipoff.plans.standings_reports import current_schedule, schedule, season_records
 from tipoff.session import read_table
 
@@ -125,3 +125,11 @@ def conference_tournament_seeds(spark: SparkSession, tables_dir: str) -> DataFra
 
 def title_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seeding.title_odds(current_schedule(spark, tables_dir))
+
+
+def record_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splits.record_splits(current_schedule(spark, tables_dir))
+
+
+def booking_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splits.booking_conflicts(current_schedule(spark, tables_dir))
