@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff.llm import line_quality, pitman_yor, quality_rules
-from tipoff.llm.characters import SYMBOLS
+from tipoff.llm.characters import CODE_POINTS, SYMBOLS
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Made up for the tests, with the odd cases among them.
@@ -86,10 +86,13 @@ def test_language_model_scores(docs):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert r.score < 0 and math.isfinite(r.score)
-    # The base gives each unknown word the share of all; spelled evenly from 64 letters, they share it.
+    # The base gives each unknown word the share of all of them.  Spelled evenly, they share it: a letter
+    # is one of those of the training texts, and any other one of all code points.
     held_out = [r for r in rows if r.held_out and r.doc_id > 8]
-    letters = sum(len(w) + 1 for r in held_out for w in tokens[r.doc_id] if w and w not in counts)
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) - letters * math.log10(64)
+    letters = {c for k, text in enumerate(TEXTS) if k % 5 for c in (text or "")}
+    spelled = sum(-math.log10(len(letters) + 2) - (c not in letters) * math.log10(CODE_POINTS)
+                  for r in held_out for w in tokens[r.doc_id] if w and w not in counts for c in w + " ")
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + spelled
 
 
 def test_word_probabilities_add_up_to_one_at_most():
