@@ -107,7 +107,7 @@ def with_conference_game_flag(team_rows: DataFrame) -> DataFrame:
     return team_rows.withColumn("is_conf_game", conference_game_flag())
 
 
-def _indicator_conditions() -> dict[str, Column]:
+def indicator_conditions() -> dict[str, Column]:
     won, home, conf = F.col("won"), F.col("is_home"), F.col("is_conf_game")
     return {
         "wins": won,
@@ -122,7 +122,7 @@ def _indicator_conditions() -> dict[str, Column]:
 
 def with_outcome_indicators(flagged: DataFrame) -> DataFrame:
     """Seven 0/1 tinyint indicators in three-valued logic (null stays null)."""
-    return flagged.withColumns({n: c.cast("tinyint") for n, c in _indicator_conditions().items()})
+    return flagged.withColumns({n: c.cast("tinyint") for n, c in indicator_conditions().items()})
 
 
 def team_totals(team_rows: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS,
@@ -133,7 +133,7 @@ def team_totals(team_rows: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS,
     all-null group.  It runs as a partial aggregate before the shuffle, so a
     team holding a large share of all rows is combined on the map side.
     """
-    conds = _indicator_conditions()
+    conds = indicator_conditions()
     aggs = [F.count_if(c).alias(n) for n, c in conds.items()]
     if with_total:
         aggs.append(F.count(F.lit(1)).alias("total_games"))

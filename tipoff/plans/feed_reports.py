@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import feed_quality
 from tipoff.operators import scoreboard as sb
+from tipoff.operators.identification import identify_games
 from tipoff.operators.live_records import live_records
 from tipoff.operators.snapshots import (chosen_documents, decodable_documents, latest_schedule_snapshot,
                                         latest_snapshot, previous_documents)
@@ -200,3 +201,9 @@ def scoreboard_with_names(board: DataFrame, teams: DataFrame) -> DataFrame:
     home = names.select(F.col("tid").alias("home_team_id"), F.col("display_name").alias("home_name"))
     away = names.select(F.col("tid").alias("away_team_id"), F.col("display_name").alias("away_name"))
     return board.join(home, "home_team_id", "left").join(away, "away_team_id", "left")
+
+
+def identified_feed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled game behind each feed event without an id."""
+    board = sb.scoreboard(feed(spark, tables_dir), ("doc_id", "sport", "fetched_at"))
+    return identify_games(board, latest_schedule_snapshot(read_schedule(spark, table_path(tables_dir, "game_schedule"))))

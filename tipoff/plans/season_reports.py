@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.operators import conferences as conf
-from tipoff.operators import game_state, race, schedule_quality, seasons, seeding, splits
+from tipoff.operators import forecasts, game_state, race, schedule_quality, seasons, seeding, splits
 from tipoff.plans.standings_reports import current_schedule, schedule, season_records
 from tipoff.session import read_table
 
@@ -133,3 +133,7 @@ def record_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def booking_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.booking_conflicts(current_schedule(spark, tables_dir))
+
+
+def game_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.game_forecasts(current_schedule(spark, tables_dir))
