@@ -107,6 +107,12 @@ def gnu(program, kind, version):
     ("\n\n".join(licenses.SENTENCES[n][0] + "." for n in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
      ["BSD-3-Clause"]),
     ("\n\n".join(licenses.SENTENCES[n][0] + "." for n in ("bsd-binary", "bsd-grant")), []),
+    (header("bsd-grant", "bsd-source", "bsd-binary", "bsd-names").replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
+    ("      Apache License\n    Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS", ["Apache-2.0"]),
+    ("   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0-only"]),
+    (header("gpl-any"), ["GPL-3.0-or-later"]), ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause) */", ["BSD-3-Clause", "GPL-2.0-or-later"]),
+    ("SPDX-License-Identifier:\nMIT", []), ("Neither the name of the game nor its rules need permission.", []),
 ])
 def test_licenses(spark, text, want):
     assert licenses.with_licenses(spark.createDataFrame([(text,)], "text string")).first().licenses == want

@@ -36,14 +36,21 @@ SENTENCES = {
                   "all copies"],
     "apache-2": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0",
                  "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                 "in compliance with the License", "Apache License, Version 2.0"],
+                 "in compliance with the License", "Apache License, Version 2.0",
+                 "Apache License Version 2.0, January 2004",
+                 "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                 "Apache License Version 2.0, January 2004 https://www.apache.org/licenses/"],
     "gpl-3": ["This work is licensed under the GNU General Public License, version 3",
               "Licensed under the GNU General Public License, version 3", "GNU General Public License version 3",
-              "GNU General Public License v3.0"],
+              "GNU General Public License v3.0", "GNU General Public License Version 3, 29 June 2007"],
     "gpl-2": ["This work is licensed under the GNU General Public License, version 2",
               "Licensed under the GNU General Public License, version 2", "GNU General Public License version 2",
+              "GNU General Public License Version 2, June 1991",
               "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
               "General Public License version 2 as published by the Free Software Foundation"],
+    "lgpl-3": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "lgpl-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "agpl-3": ["GNU Affero General Public License Version 3, 19 November 2007"],
     "gpl-any": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version"],
@@ -74,8 +81,10 @@ SENTENCES = {
                    "and the following disclaimer in the documentation and/or other materials provided with the "
                    "distribution"],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                  "or promote products derived from this software without specific prior written permission"],
-    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+                  "or promote products derived from this software without specific prior written permission",
+                  "The name of the author may not be used to endorse or promote products derived from this software "
+                  "without specific prior written permission"],
+    "mpl-2": ["Mozilla Public License Version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0",
               "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0",
@@ -94,7 +103,7 @@ RULES = [
     ("MIT", ["mit-name"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-2"]),
-    ("GPL-3.0-or-later", ["gpl-any", "gpl-no-warranty"]),
+    ("GPL-3.0-or-later", ["gpl-any"]),
     ("GPL-3.0-or-later", ["gpl-terms  version-3-any"]),
     ("GPL-2.0-or-later", ["gpl-2-any"]),
     ("GPL-2.0-or-later", ["gpl-terms  version-2-any"]),
@@ -102,6 +111,9 @@ RULES = [
     ("LGPL-3.0-or-later", ["lgpl-terms  version-3-any"]),
     ("LGPL-2.1-or-later", ["lgpl-terms  version-2.1-any"]),
     ("AGPL-3.0-or-later", ["agpl-3-any"]),
+    ("LGPL-3.0-only", ["lgpl-3"]),
+    ("LGPL-2.1-only", ["lgpl-2.1"]),
+    ("AGPL-3.0-only", ["agpl-3"]),
     ("GPL-3.0-only", ["gpl-3"]),
     ("GPL-2.0-only", ["gpl-2"]),
     ("MPL-2.0", ["mpl-2"]),
@@ -111,6 +123,14 @@ RULES = [
     ("CC0-1.0", ["cc-0"]),
 ]
 
+#: Where a sentence names its owner: the normalised words around any name, and the known sentence's words for them.
+#: A name that ends in a full stop, such as Inc., leaves only what follows it.
+OWNER = r"^(?:neither the names? of .+ )?n?or the names of (?:its|the|their|any) contributors"
+ANY_OWNER = "neither the name of the copyright holder nor the names of its contributors"
+
+#: A licence tag with one or several names, such as "MIT OR Apache-2.0".
+TAG = r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]*)"
+
 NOT_WORDS = r"[^\p{L}\p{N}.]+|\.(?![\p{L}\p{N}])"
 SENTENCE_END = r"[.!?;:]+(?:\s+|$)"
 #: A line without letters and digits, as between the paragraphs of a comment, ends a sentence too.
@@ -131,28 +151,44 @@ def known_sentences() -> dict[str, str]:
             for name, texts in SENTENCES.items() for text in texts}
 
 
+def tag_names() -> dict[str, str]:
+    """Identifiers of the licence names in tags, in lower case; GPL names of both styles are known."""
+    names = {licence: f"tag-{licence}" for licence, _ in RULES}
+    older = {re.sub("-only$", "", re.sub("-or-later$", "+", licence)): tag for licence, tag in names.items()}
+    return {name.lower(): tag for name, tag in (older | names).items()}
+
+
+def tag_ids(text: Column) -> Column:
+    """Identifiers of the licences that a text's tags name, null for other words."""
+    known = F.create_map(*[F.lit(x) for pair in tag_names().items() for x in pair])
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TAG), F.lit(1)), lambda tag: F.split(tag, r"[\s()]+")))
+    return F.transform(words, lambda word: F.try_element_at(known, F.lower(word)))
+
+
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in their order.
+    """Identifiers of the known sentences of a text, in their order, and then those of its tags.
 
     What stands between two sentence ends is known as a whole, or else line by line.
     """
     known = F.create_map(*[F.lit(x) for pair in known_sentences().items() for x in pair])
 
     def name(part: Column) -> Column:
-        return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(part), NOT_WORDS, " ")))
+        words = F.trim(F.regexp_replace(F.lower(part), NOT_WORDS, " "))
+        return F.try_element_at(known, F.regexp_replace(words, OWNER, ANY_OWNER))
 
     parts = F.split(text, rf"{SENTENCE_END}|{PARAGRAPH_END}")
     names = F.transform(parts, lambda part: F.when(name(part).isNotNull(), F.array(name(part)))
                         .otherwise(F.transform(F.split(part, "\n"), name)))
-    return F.array_compact(F.flatten(names))
+    return F.array_compact(F.concat(F.flatten(names), tag_ids(text)))
 
 
 def stated_licenses(ids: Column) -> Column:
     """Licences whose rule the identifiers follow, each once, in the order of the rules."""
     line = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
     held: dict[str, list[Column]] = {}
-    for licence, names in RULES:
-        rule = ".*".join(f" {name} " for name in names)
+    tags = [(licence, [tag]) for licence, tag in dict.fromkeys((licence, f"tag-{licence}") for licence, _ in RULES)]
+    for licence, names in [*RULES, *tags]:
+        rule = ".*".join(f" {re.escape(name)} " for name in names)
         held.setdefault(names[0], []).append(F.when(line.rlike(rule), F.lit(licence)))
     return F.array_distinct(F.array_compact(F.array(*[F.coalesce(*rules) for rules in held.values()])))
 
