@@ -80,6 +80,30 @@ def test_search_ties_nulls_and_shards(spark):
     assert search.search(docs.limit(0), queries).count() == 0
 
 
+def test_search_over_shards_equals_full_scoring(spark, monkeypatch):
+    """Made-up texts with copies, a missing id and ids too long for floating point."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in np.minimum(rng.zipf(1.2, rng.integers(1, 120)), 900)) for _ in range(300)]
+    ids = [None, *((1 << 60) + k for k in range(1, 320))]
+    texts += texts[:20]
+    monkeypatch.setattr(search, "SHARD_WORDS", 1500)
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(3)
+    queries = spark.createDataFrame([(k, texts[k]) for k in range(0, 300, 7)] + [(None, "w1")], "query_id long, text string")
+    monkeypatch.setattr(search, "QUERY_BLOCK_WORDS", 400)
+    got = {(r.query_id, r["rank"]): (r.doc_id, r.score) for r in search.search(docs, queries).collect()}
+    counts = [{w: text.split().count(w) for w in set(text.split())} for text in texts]
+    mean = np.mean([sum(c.values()) for c in counts])
+    having = {w: sum(w in c for c in counts) for c in counts for w in c}
+    want = {}
+    for q in range(0, 300, 7):
+        scores = [sum(np.log(1 + (320 - having[w] + 0.5) / (having[w] + 0.5)) * c[w] * 2.2
+                      / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in counts[q] if w in c) for c in counts]
+        order = sorted((k for k in range(320) if scores[k] > 0), key=lambda k: (-round(scores[k], 9), ids[k] or 0))
+        want |= {(q, rank): (ids[k], scores[k]) for rank, k in enumerate(order[:10], 1)}
+    assert set(got) == set(want)
+    assert all(got[k][0] == want[k][0] and np.isclose(got[k][1], want[k][1]) for k in want)
+
+
 def header(name, *more):
     """A made-up file header: a copyright line, then wrapped sentences in a comment."""
     text = " ".join(licenses.SENTENCES[n][0] + "." for n in (name, *more))
