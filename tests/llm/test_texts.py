@@ -71,6 +71,29 @@ def test_pruned_search_equals_full_scoring():
         assert np.allclose(scores[ids], got)
 
 
+def test_queries_searched_together_keep_their_best_texts_over_shards():
+    """Made-up words; every third text of the second shard is a copy of one of the first."""
+    rng = np.random.default_rng(6)
+    texts = [np.sort(np.minimum(rng.zipf(1.4, 40), 3000)) for _ in range(600)]
+    texts += [texts[k] if k % 3 == 0 else np.sort(np.minimum(rng.zipf(1.4, 40), 3000)) for k in range(600)]
+    queries = [np.unique(texts[k]) for k in range(0, 1200, 40)]
+    asked = search.Queries.join(np.arange(30), queries, [1 / np.sqrt(query) for query in queries])
+    found = search.Found.nothing()
+    for first in (600, 0):
+        shard = search.Shard.build(np.arange(first, first + 600), np.concatenate(texts[first:first + 600]),
+                                   np.repeat(np.arange(600), 40), 40.0)
+        found = shard.search_all(asked, 10, found)
+    assert np.bincount(found.query).tolist() == [10] * 30
+    for k, query in enumerate(queries):
+        scores = []
+        for text in texts:
+            times = np.array([(text == word).sum() for word in query])
+            scores.append((times * 2.2 / (times + 1.2) / np.sqrt(query)).sum())
+        best = np.lexsort((np.arange(1200), -np.round(scores, 9)))[:10]
+        assert found.doc_id[found.query == k].tolist() == best.tolist()
+        assert np.allclose(found.score[found.query == k], np.array(scores)[best])
+
+
 def test_search_ties_nulls_and_shards(spark):
     docs = spark.createDataFrame([(k, f"common word{k % 4}" if k < 8 else (None if k == 8 else "")) for k in range(10)],
                                  "doc_id long, text string").repartition(3)
