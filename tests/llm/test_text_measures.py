@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff.llm import line_quality, pitman_yor, quality_rules
-from tipoff.llm.characters import CODE_POINTS, SYMBOLS
+from tipoff.llm.characters import CODE_POINTS, SYMBOLS, grams, learn_alphabet
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Made up for the tests, with the odd cases among them.
@@ -65,6 +65,19 @@ def test_copies_do_not_shut_out_other_texts(spark, variant):
     assert quality_rules.keep_good(table).where("lang = 'de'").count() == 52
 
 
+def test_rare_characters_are_told_apart(spark):
+    """Made-up texts: more common characters than the alphabet holds, and a few rare ones."""
+    common = " ".join(chr(0x4E00 + k) * 2 for k in range(SYMBOLS))
+    alphabet = learn_alphabet(spark.createDataFrame([(common,), ("é è ж",)], "text string"))
+    texts = ["é", "è", "ж", "éè", "èé", "\a", "\U0001F600", "\U0010FFFF", chr(0x4E00), chr(0x4E00 + SYMBOLS - 1)]
+    spelled = [grams([text], alphabet) for text in texts]
+    assert len({tuple(g.code) for g in spelled}) == len(texts)
+    # Each text's own characters, its word end and its text end.
+    assert [g.characters().sum() for g in spelled] == [len(text) + 2 for text in texts]
+    together = grams(texts, alphabet)
+    assert all((together.code[together.doc == k] == g.code).all() for k, g in enumerate(spelled))
+
+
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(1)
     codes, n = np.unique(rng.integers(0, 8, (500, 4)) @ (1 << np.array([18, 12, 6, 0])), return_counts=True)

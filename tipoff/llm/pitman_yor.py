@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.arrays import Block, text_blocks
-from tipoff.llm.characters import (BITS, CODE_POINTS, ORDER, OTHER, SYMBOLS, TEXT_END, WORD_END,
-                                   BackoffModel, count_grams, grams, learn_alphabet, look_up, mask)
+from tipoff.llm.characters import (BITS, ORDER, SYMBOLS, TEXT_END, WORD_END, BackoffModel, count_grams, grams,
+                                   learn_alphabet, look_up, mask)
 from tipoff.llm.tables import documents, in_fold, stored
 
 DISCOUNTS = (0.5, 0.6, 0.7, 0.75)
@@ -192,14 +192,10 @@ class WordRestaurant:
 
 
 def spell(texts: list[str], alphabet: np.ndarray, model: BackoffModel) -> tuple[np.ndarray, np.ndarray]:
-    """The base's probability of every word and text end, in order, and which of them are text ends.
-
-    A character outside the alphabet is any code point alike.
-    """
+    """The base's probability of every word and text end, in order, and which of them are text ends."""
     spelled = grams(texts, alphabet)
     symbol = spelled.code & mask(1)
     logs = np.log10(model.prob(spelled.code))
-    logs -= (symbol == OTHER) * np.log10(CODE_POINTS)
     last = np.flatnonzero(symbol <= WORD_END)
     first = np.concatenate(([0], last[:-1] + 1))
     return np.maximum(np.add.reduceat(logs, first), -300.0), symbol[last] == TEXT_END

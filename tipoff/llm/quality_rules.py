@@ -83,7 +83,7 @@ def measure_block(texts: list[str], alphabet: np.ndarray, model: BackoffModel) -
         "n_symbols": n_symbols,
         "n_dup_lines": block.per_text(lines.doc[block.seen_before(lines)]),
         "n_repeat_words": block.per_text(words.doc[block.repeats(words)]),
-        "log_perplexity": block.per_text(spelled.doc, surprise) / block.per_text(spelled.doc),
+        "log_perplexity": block.per_text(spelled.doc, surprise) / block.per_text(spelled.doc[spelled.characters()]),
     })
 
 
