@@ -103,6 +103,15 @@ def test_search_ties_nulls_and_shards(spark):
     assert search.search(docs.limit(0), queries).count() == 0
 
 
+def test_rows_of_one_query_add_up(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red hen"), (3, "grey hen")], "doc_id long, text string")
+    score = lambda *texts: {r.doc_id: r.score for r in search.search(
+        docs, spark.createDataFrame([(7, text) for text in texts], "query_id long, text string")).collect()}
+    once, twice = score("red fox"), score("red fox", "red fox")
+    assert set(once) == set(twice) == {1, 2}
+    assert all(np.isclose(twice[k], 2 * once[k]) for k in once)
+
+
 def test_search_over_shards_equals_full_scoring(spark, monkeypatch):
     """Made-up texts with copies, a missing id and ids too long for floating point."""
     rng = np.random.default_rng(3)
