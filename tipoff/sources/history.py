@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tipoff.session import task_count
 from tipoff.sources.schedule import SCHEDULE_COLUMNS
 from tipoff.sources.versioned import path_exists
 
@@ -72,7 +73,8 @@ def take_in(spark: SparkSession, root: str, schedule: DataFrame) -> None:
     """Add the snapshots in ``schedule`` that the history at ``root`` lacks.
 
     Only the seasons with new snapshots are written again.  The list of known snapshots is written last, so
-    a run that was cut short is simply repeated.  Repeated rows are counted before they are shuffled.
+    a run that was cut short is simply repeated.  Rows are shuffled once, by version: repeated rows are counted and
+    runs found where they then are.
     """
     rows = _typed(schedule)
     known = _read_instants(spark, root)
@@ -93,14 +95,16 @@ def take_in(spark: SparkSession, root: str, schedule: DataFrame) -> None:
                .withColumn("first", F.array_min("new"))
                .withColumn("base", F.array_max(F.filter("known", lambda t: t < F.array_min("new")))))
     added = (rows.join(F.broadcast(seasons.select(*SEASON, F.explode("new").alias("snapshot_ts"))), [*SEASON, "snapshot_ts"], "left_semi")
-             .groupBy(*VERSION, "snapshot_ts").agg(F.count(F.lit(1)).alias("copies")))
-    stored = read_history(spark, root).join(F.broadcast(seasons.drop("new")), list(SEASON))
+             .select(*VERSION, "snapshot_ts", F.lit(1).cast("bigint").alias("copies"), F.lit(None).cast("timestamp").alias("since")))
+    before = read_history(spark, root)
+    stored = before.join(F.broadcast(seasons.drop("new")), list(SEASON))
     over = F.coalesce(F.col("valid_to") <= F.col("first"), F.lit(False))
     still = F.filter("known", lambda t: (t >= F.greatest("valid_from", "base")) & (
         F.col("valid_to").isNull() | (t < F.col("valid_to"))))
     open_runs = stored.where(~over).select(*VERSION, F.explode(still).alias("snapshot_ts"), "copies", F.when(
         F.col("snapshot_ts") == F.col("base"), F.col("valid_from")).alias("since"))
-    seen = added.withColumn("since", F.lit(None).cast("timestamp")).unionByName(open_runs)
+    seen = (added.unionByName(open_runs).repartition(task_count(rows, before), *VERSION)
+            .groupBy(*VERSION, "snapshot_ts").agg(F.sum("copies").alias("copies"), F.max("since").alias("since")))
     history = stored.where(over).select(*HISTORY).unionByName(runs(seen, seasons.select(*SEASON, "instants")))
     for table, folder in ((history, "versions"), (seasons.select(*SEASON, "instants"), "snapshots")):
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
