@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tipoff.operators import standings as st
 from tipoff.operators.seasons import SEASON, completed_sides
+from tipoff.session import task_count
 from tipoff.sources.versioned import latest_version, version_path
 
 SIDE = (*SEASON, *st.TEAM_GAME_COLUMNS)
@@ -70,8 +71,11 @@ def take_in(spark: SparkSession, root: str, schedule: DataFrame) -> None:
     snapshots = (new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
                  .withColumn("follower", F.lead("snapshot_ts").over(order)))
     found = (completed_sides(schedule, ("snapshot_ts",)).join(F.broadcast(new), [*SEASON, "snapshot_ts"], "left_semi")
-             .groupBy(*SIDE, "snapshot_ts").agg(F.count(F.lit(1)).alias("copies")))
-    sides = found.unionByName(_read(spark, root, "sides", version, found))
+             .select(*SIDE, "snapshot_ts", F.lit(1).cast("bigint").alias("copies")))
+    kept = _read(spark, root, "sides", version, found)
+    # Shuffled once: equal sides are counted and compared between snapshots where they then are.
+    sides = (found.unionByName(kept).repartition(task_count(schedule, kept), *SIDE)
+             .groupBy(*SIDE, "snapshot_ts").agg(F.sum("copies").alias("copies")))
     counted = count_changes(side_changes(sides, snapshots))
 
     # The stored records stand before all new changes.
