@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff import session
-from tipoff.sources import history, record_changes
+from tipoff.sources import history, landing, record_changes
 from tipoff.sources.schedule import SCHEDULE_COLUMNS
 
 GAMES, TASK_ROWS = 2000, 50
@@ -38,3 +38,9 @@ def test_record_changes(spark, games, tmp_path):
     record_changes.take_in(spark, str(tmp_path), games)
     found = rows_by_file(spark, f"{tmp_path}/sides/v=000001")
     assert sum(found) == 2 * GAMES and max(found) < 2 * 3 * TASK_ROWS
+
+
+def test_landing(spark, games, tmp_path):
+    landing.land_frames([("games", games)], str(tmp_path))
+    found = rows_by_file(spark, str(tmp_path))
+    assert sum(found) == GAMES and max(found) < 3 * TASK_ROWS

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.session import task_count
 from tipoff.sources.schedule import SCHEDULE_COLUMNS, STANDINGS_COLUMNS, MissingColumnsError, require_columns
 
 PARTITIONS = ("sport", "season", "snapshot_id")
@@ -57,9 +58,9 @@ def land_frames(frames: Sequence[tuple[str, DataFrame]], root: str) -> LandingRe
 
 
 def _write(rows: DataFrame, root: str) -> None:
-    # Sorting within each task keeps one open file per snapshot and task
-    # without a shuffle, so a snapshot of any size is written in parallel.
-    (rows.sortWithinPartitions(*PARTITIONS).write.mode("overwrite")
+    # Each task takes a range of bounded size and sorts it, so it has one open file at a time and
+    # needs the same memory however large the landed files are.  A large snapshot is split by game.
+    (rows.repartitionByRange(task_count(rows), *PARTITIONS, "game_id").sortWithinPartitions(*PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
 
