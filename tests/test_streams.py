@@ -10,6 +10,7 @@ import json
 import tempfile
 
 
+from tipoff.sources.feed import decode_feed
 from tipoff.streaming import feed_streams as fs
 from tipoff.streaming import schedule_streams as ss
 
@@ -53,6 +54,21 @@ def test_refresh_boards_runs_restarts_and_late_documents(spark):
         ("wbb", 3, "g1", "20"), ("wbb", 3, "g2", "0")}
 
 
+def test_refresh_boards_unpacks_current_documents_only(spark, monkeypatch):
+    ws = tempfile.mkdtemp(prefix="tipoff-stream-")
+    unpacked = []
+
+    def decode(feed):
+        unpacked.extend(row.doc_id for row in feed.select("doc_id").collect())
+        return decode_feed(feed)
+
+    monkeypatch.setattr(fs, "decode_feed", decode)
+    _land(spark, f"{ws}/landing/a", [_row(k, "wbb", 10, k, k, _doc([("g1", k, 0)])) for k in range(1, 9)])
+    fs.refresh_boards(fs.read_feed_stream(spark, f"{ws}/landing/*"), f"{ws}/out", f"{ws}/ck")
+    assert unpacked == [8]
+    assert [(r.doc_id, r.home_score) for r in fs.read_boards(spark, f"{ws}/out").collect()] == [(8, "8")]
+
+
 def test_ingest_counts_each_document_once(spark):
     ws = tempfile.mkdtemp(prefix="tipoff-stream-")
     landing = f"{ws}/landing"
