@@ -121,6 +121,18 @@ def test_language_model_without_training_rows(docs):
     assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in rows)
 
 
+def test_words_are_scored_by_the_words_before_them(spark):
+    """Made-up texts: in training, each word has one successor; the two held-out texts hold the same words."""
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("aeinrst"), 4)) for _ in range(40)]
+    chain = [" ".join(words[(k + i) % 40] for i in range(20)) for k in range(40)]
+    mixed = " ".join(rng.permutation(chain[0].split()))
+    table = spark.createDataFrame(list(enumerate([chain[0], mixed, *chain])), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in pitman_yor.score(table, F.col("doc_id") < 2).collect()}
+    assert scores[0] > scores[1] + 15
+    assert math.isclose(scores[0], scores[2], rel_tol=1e-9)
+
+
 def test_table_counts_follow_their_distribution():
     """Seating many customers one by one gives the same mean number of tables."""
     rng = np.random.default_rng(3)

@@ -1,6 +1,8 @@
-"""Language-model scores by a hierarchical Pitman-Yor process over words and their characters.
+"""Language-model scores by a hierarchical Pitman-Yor process over word pairs, words and characters.
 
-The word restaurant serves every word of the collection at a table of its own.
+Every word is a restaurant for the words that follow it, and a text's end is one for first words.
+The followers are customers, seated at tables, and each table sends one customer
+to the word restaurant, which all these share as their parent.  It serves every word at a table of its own.
 Its base gives half of its mass evenly to the known words and to all unknown ones together,
 and half to words as a character model spells them.  In that model every context of up to three characters is a restaurant: the characters that
 follow it are customers, seated at tables, and each table sends one customer
@@ -12,19 +14,24 @@ Contexts with the same newest character share parents up to the root, so Spark
 samples each such family in a task of its own; only the root's 64 counts pass
 between families.  A family holds at most 64 ** 3 n-grams whatever the size of
 the collection, and a sweep's cost grows with the logarithm of the counts.
+
+Word pairs grow with the collection.  Texts are therefore read in chunks, and a chunk sends each of its
+different pairs once, in arrays, to the task that seats the pair's restaurant.  What the pair gets there
+comes back in the same order, so neither way needs a row for each pair.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.arrays import Block, text_blocks
-from tipoff.llm.characters import (BITS, ORDER, SYMBOLS, TEXT_END, WORD_END, BackoffModel, count_grams, grams,
+from tipoff.llm.arrays import Block, mix, text_blocks
+from tipoff.llm.characters import (BITS, ORDER, SYMBOLS, WORD_END, BackoffModel, count_grams, grams,
                                    learn_alphabet, look_up, mask)
 from tipoff.llm.tables import documents, in_fold, stored
 
@@ -39,6 +46,13 @@ FOLDS, HELD_OUT_FOLD = 10, 0
 FREQUENT_WORDS = 200_000
 SMOOTHING = 0.1
 EVEN_SHARE = 0.5
+PAIR_DISCOUNT = 0.8
+PAIR_BURN_IN = 2
+PAIR_SWEEPS = 3
+CHUNK_CHARS = 1 << 22
+TASK_CUSTOMERS = 1 << 19
+#: Stands for a text's end among the hashes of words.
+END = 0
 
 
 def sample_tables(customers: np.ndarray, pull: np.ndarray, discount: float,
@@ -51,9 +65,11 @@ def sample_tables(customers: np.ndarray, pull: np.ndarray, discount: float,
     once, and the tables they open are a Poisson number with the same mean.
     """
     tables = (customers > 0).astype(np.float64)
+    left = np.arange(len(tables))
     for seated in range(1, ONE_BY_ONE):
-        opens = rng.random(len(tables)) * (seated - discount * tables + pull) < pull
-        tables += opens & (customers > seated)
+        left = left[customers[left] > seated]
+        own = pull[left]
+        tables[left] += rng.random(len(left)) * (seated - discount * tables[left] + own) < own
     left = np.flatnonzero(customers > ONE_BY_ONE)
     seated = np.full(len(left), float(ONE_BY_ONE))
     while len(left):
@@ -179,76 +195,258 @@ class WordRestaurant:
     words: np.ndarray
     counts: np.ndarray
 
-    def mix(self, customers, spelling, maximum=np.maximum, where=np.where):
-        """Probability of a word with so many customers, if characters give it ``spelling``.
+    def mix(self, customers: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Probability of words with so many customers, if characters give them ``spelling``.
 
         All unknown words together have the even share of one known word, each by its spelling.
-        Works on arrays and, with functions for ``maximum`` and ``where``, on Spark columns.
         """
         total = STRENGTH + self.tokens
-        base = where(customers > 0, 1.0, spelling) * (EVEN_SHARE / (self.tables + 1)) + spelling * (1 - EVEN_SHARE)
-        return (maximum(customers - self.discount, customers * 0.0) / total
+        base = np.where(customers > 0, 1.0, spelling) * (EVEN_SHARE / (self.tables + 1)) + spelling * (1 - EVEN_SHARE)
+        return (np.maximum(customers - self.discount, 0.0) / total
                 + base * ((STRENGTH + self.discount * self.tables) / total))
 
-
-def spell(texts: list[str], alphabet: np.ndarray, model: BackoffModel) -> tuple[np.ndarray, np.ndarray]:
-    """The base's probability of every word and text end, in order, and which of them are text ends."""
-    spelled = grams(texts, alphabet)
+    def rare(self, words: np.ndarray) -> np.ndarray:
+        """The different ones of ``words`` that are not among the commonest."""
+        words = np.unique(words)
+        return words[~look_up(self.words, words)[1]] if len(self.words) else words
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        """How often words occur; those beyond the commonest have their mean count."""
+        others = self.tokens - self.ends - self.counts.sum()
+        counts = np.full(len(words), others / max(1, self.tables - 1 - len(self.words)))
+        if len(self.words):
+            at, common = look_up(self.words, words)
+            counts[common] = self.counts[at[common]]
+        counts[words == END] = self.ends
+        return counts
+
+
+def spell(words: str, alphabet: np.ndarray, model: BackoffModel) -> np.ndarray:
+    """Log probability of each word's characters and its end, given that a word or the text's end comes."""
+    # The first word only stands before the others, and the text's end is spelled last.
+    spelled = grams([f"a {words}"], alphabet)
     symbol = spelled.code & mask(1)
-    logs = np.log10(model.prob(spelled.code))
     last = np.flatnonzero(symbol <= WORD_END)
     first = np.concatenate(([0], last[:-1] + 1))
-    return np.maximum(np.add.reduceat(logs, first), -300.0), symbol[last] == TEXT_END
+    place = np.arange(len(symbol)) - np.repeat(first, last - first + 1)
+    logs = np.zeros(len(symbol))
+    for order in range(2, ORDER + 1):
+        these = place == order - 2 if order < ORDER else place >= order - 2
+        logs[these] = np.log10(model.prob(spelled.code[these] & mask(order), order))
+    return np.maximum(np.add.reduceat(logs, first), -300.0)[1:]
+
 
+def read_chunks(docs: DataFrame) -> DataFrame:
+    """The rows and tokens of ``docs``, one row for some ``CHUNK_CHARS`` characters of text.
+
+    ``words`` are the sorted hashes of the different tokens, ``names`` the words themselves in that order,
+    without the text's end, and ``tokens`` are places in ``words``.
+    """
+    def joined(number: int, parts: list) -> pd.DataFrame:
+        ids, held_out, sizes, tokens, hashes, names = zip(*parts)
+        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        _, first = np.unique(np.concatenate(hashes), return_index=True)
+        found = [name for block in names for name in block]
+        return pd.DataFrame({
+            "chunk": [number], "doc_id": [sum(ids, [])], "held_out": [sum(held_out, [])],
+            "sizes": [np.concatenate(sizes)], "words": [words], "names": " ".join([found[k] for k in first]),
+            "tokens": [places.astype(np.int32)]})
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word, by its hash, occurs in all rows of ``text``; text ends are not counted."""
+    def read(batches):
+        number = TaskContext.get().partitionId() << 32
+        parts, chars = [], 0
+        for batch in batches:
+            ids, held_out, at = batch["doc_id"].to_list(), batch["held_out"].to_list(), 0
+            for texts in text_blocks(batch["text"]):
+                block = Block(texts)
+                words = block.words(fold_case=True)
+                hashes, n = words.hash.view(np.int64), block.per_text(words.doc)
+                own, first = np.unique(hashes, return_index=True)
+                text = "\n".join(texts)
+                names = [text[i:j] for i, j in zip(words.start[first].tolist(), words.end[first].tolist())]
+                to = at + len(texts)
+                parts.append((ids[at:to], held_out[at:to], n + 1, np.insert(hashes, np.cumsum(n), END), own, names))
+                at, chars = to, chars + len(block.points)
+                if chars >= CHUNK_CHARS:
+                    yield joined(number, parts)
+                    parts, chars, number = [], 0, number + 1
+        if parts:
+            yield joined(number, parts)
+
+    return docs.mapInPandas(read, "chunk long, doc_id array<string>, held_out array<boolean>, sizes array<int>, "
+                                  "words array<long>, names string, tokens array<int>")
+
+
+def trained(chunk) -> np.ndarray:
+    """True for the tokens of a chunk's texts that are not held out."""
+    return np.repeat([held_out is not None and not held_out for held_out in chunk.held_out], chunk.sizes)
+
+
+def count_words(chunks: DataFrame) -> DataFrame:
+    """How often each token, by its hash, occurs in all texts that are not held out."""
     def count(batches):
         for batch in batches:
-            for block in text_blocks(batch["text"], 1 << 22):
-                words, n = np.unique(Block(block).words(fold_case=True).hash.view(np.int64), return_counts=True)
-                yield pd.DataFrame({"word": words, "n": n})
+            for chunk in batch.itertuples():
+                n = np.bincount(chunk.tokens[trained(chunk)], minlength=len(chunk.words))
+                yield pd.DataFrame({"word": chunk.words[n > 0], "n": n[n > 0]})
 
-    return (texts.select("text").mapInPandas(count, "word long, n long")
+    return (chunks.select("held_out", "sizes", "words", "tokens").mapInPandas(count, "word long, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-SCORED = ("n_words long, known long, log_counts double, score double, "
-          "rare array<long>, spelling array<double>")
-
-
-def scored_texts(text: Column, spark: SparkSession, alphabet: np.ndarray, model: BackoffModel,
-                 restaurant: WordRestaurant) -> Column:
-    """Sums over each text's ends and commonest words; the other words' hashes and spellings."""
-    shared = spark.sparkContext.broadcast((alphabet, model, restaurant))
-
-    def score(texts: list[str]) -> pd.DataFrame:
-        alphabet, model, known_words = shared.value
-        block = Block(texts)
-        words = block.words(fold_case=True)
-        hashes = words.hash.view(np.int64)
-        spelling, is_end = spell(texts, alphabet, model)
-        of_words, of_ends = spelling[~is_end], spelling[is_end]
-        known, counts = np.zeros(len(hashes), bool), np.zeros(len(hashes))
-        if len(known_words.words):
-            at, known = look_up(known_words.words, hashes)
-            counts = known_words.counts[at]
-        doc = words.doc[known]
-        scores = np.log10(known_words.mix(counts[known], 10 ** of_words[known]))
-        rare = np.cumsum(block.per_text(words.doc[~known]))[:-1]
+@dataclass
+class Pairs:
+    """Different pairs of neighbouring tokens, in the order in which they are dealt to tasks.
+
+    Pairs of one task that end in one of the commonest words come first; ``common`` are the places of these words.
+    """
+
+    context: np.ndarray
+    word: np.ndarray
+    task: np.ndarray
+    common: np.ndarray
+    is_common: np.ndarray
+    of: np.ndarray
+
+
+def shares(counts: np.ndarray, tasks: int) -> np.ndarray:
+    """Over how many tasks restaurants with so many customers are spread."""
+    return np.clip(np.ceil(counts / TASK_CUSTOMERS), 1, tasks).astype(np.int64)
+
+
+def deal(words: np.ndarray, tokens: np.ndarray, restaurant: WordRestaurant, tasks: int) -> Pairs:
+    """The pairs of a chunk; ``of`` gives the pair that ends at each token.
+
+    All followers of a word go to one task, but those of very common words are spread by their hash.
+    """
+    before = np.concatenate((np.searchsorted(words, [END]), tokens[:-1]))
+    pairs, of = np.unique(before * len(words) + tokens, return_inverse=True)
+    context, word = np.divmod(pairs, len(words))
+    scrambled = mix(words.view(np.uint64))
+    spread = shares(restaurant.count(words), tasks)
+    task = ((scrambled % np.uint64(tasks)).astype(np.int64)[context]
+            + (scrambled >> np.uint64(32)).astype(np.int64)[word] % spread[context]) % tasks
+    at, is_common = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    if len(restaurant.words):
+        at, is_common = look_up(restaurant.words, words)
+    order = np.argsort(2 * task + ~is_common[word], kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    context, word = context[order], word[order]
+    return Pairs(context, word, task[order], at[word], is_common[word], place[of])
+
+
+def seat_pairs(context: np.ndarray, word: np.ndarray, customers: np.ndarray, restaurant: WordRestaurant,
+               tasks: int, rng: np.random.Generator) -> np.ndarray:
+    """Mean number of tables that each pair's customers take in the restaurant of ``context``.
+
+    The parent's probabilities are the words' shares of all tokens.  A restaurant that is spread over
+    tasks has as many tables in each of them.
+    """
+    tables = (customers > 0).astype(np.float64)
+    several = np.flatnonzero(customers > 1)
+    names, of = np.unique(context, return_inverse=True)
+    spread = shares(restaurant.count(names), tasks)
+    parent = restaurant.count(word[several]) / max(1, restaurant.tokens)
+    mean = tables.copy()
+    mean[several] = 0
+    for k in range(PAIR_BURN_IN + PAIR_SWEEPS):
+        size = np.bincount(of, tables) * spread
+        pull = (STRENGTH + PAIR_DISCOUNT * size[of[several]]) * parent
+        tables[several] = sample_tables(customers[several], pull, PAIR_DISCOUNT, rng)
+        if k >= PAIR_BURN_IN:
+            mean[several] += tables[several] / PAIR_SWEEPS
+    return mean
+
+
+def seat(chunks: DataFrame, restaurant: WordRestaurant, tasks: int) -> DataFrame:
+    """Seat the followers of all words of the texts that are not held out.
+
+    Returns a row for each chunk and task: ``own`` holds the customers of the chunk's pairs, less the
+    discounts of their tables, and ``words`` the rare contexts.  Rows without a chunk hold, for ``words``,
+    the ``customers`` that they send to the word restaurant and the ``tables`` in their own.
+    """
+    shared = chunks.sparkSession.sparkContext.broadcast(restaurant)
+
+    def ask(batches):
+        for batch in batches:
+            for chunk in batch.itertuples():
+                pairs = deal(chunk.words, chunk.tokens, shared.value, tasks)
+                n = np.bincount(pairs.of[trained(chunk)], minlength=len(pairs.task)).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(pairs.task)) + 1
+                commons = np.cumsum(pairs.is_common)[cuts - 1]
+                yield pd.DataFrame({
+                    "chunk": chunk.chunk, "task": pairs.task[np.concatenate(([0], cuts))],
+                    "context": np.split(chunk.words[pairs.context], cuts), "n": np.split(n, cuts),
+                    "common": np.split(pairs.common[pairs.is_common].astype(np.int32), commons),
+                    "rare": np.split(chunk.words[pairs.word[~pairs.is_common]], cuts - commons)})
+
+    def answer(key: tuple[int, ...], rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")
+        context, n = (np.concatenate(rows[name].to_numpy()) for name in ("context", "n"))
+        word = np.concatenate([part for common, rare in zip(rows["common"], rows["rare"])
+                               for part in (shared.value.words[common], rare)])
+        keys, pair = np.unique(mix(context.view(np.uint64) + mix(word.view(np.uint64))), return_inverse=True)
+        first = np.empty(len(keys), np.int64)
+        first[pair] = np.arange(len(pair))
+        customers = np.bincount(pair, n)
+        context, word = context[first], word[first]
+        tables = seat_pairs(context, word, customers, shared.value, tasks, np.random.default_rng(int(key[0])))
+        own = (customers - PAIR_DISCOUNT * tables).astype(np.float32)[pair]
+        (followers, f), (contexts, c) = (np.unique(x[customers > 0], return_inverse=True) for x in (word, context))
+        some = tables[customers > 0]
+        chunks_asking, nothing = len(rows), np.zeros(0)
         return pd.DataFrame({
-            "n_words": block.per_text(words.doc), "known": block.per_text(doc),
-            "log_counts": block.per_text(doc, np.log10(counts[known] + SMOOTHING)),
-            "score": block.per_text(doc, scores) + np.log10(known_words.mix(
-                np.float64(known_words.ends), 10 ** of_ends)),
-            "rare": pd.Series(np.split(hashes[~known], rare)),
-            "spelling": pd.Series(np.split(of_words[~known], rare))})
+            "chunk": [*rows["chunk"], -1], "task": key[0],
+            "own": [*np.split(own, np.cumsum(rows["n"].map(len))[:-1]), nothing],
+            "words": [*map(shared.value.rare, rows["context"]), np.concatenate((followers, contexts))],
+            "customers": [nothing] * chunks_asking + [np.concatenate((np.bincount(f, some), np.zeros(len(contexts))))],
+            "tables": [nothing] * chunks_asking + [np.concatenate((np.zeros(len(followers)), np.bincount(c, some)))]})
+
+    return (chunks.select("chunk", "held_out", "sizes", "words", "tokens")
+            .mapInPandas(ask, "chunk long, task int, context array<long>, n array<int>, common array<int>, "
+                              "rare array<long>")
+            .groupBy("task").applyInPandas(answer, "chunk long, task int, own array<float>, words array<long>, "
+                                                   "customers array<double>, tables array<double>"))
+
 
-    @F.pandas_udf(SCORED)
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.concat([score(block) for block in text_blocks(texts)], ignore_index=True)
+def add_up(chunks: DataFrame, answers: DataFrame, tasks: int, restaurant: WordRestaurant, parent: WordRestaurant,
+           common: np.ndarray, alphabet: np.ndarray, model: BackoffModel) -> DataFrame:
+    """Scores of all texts, from what the restaurants answered to their chunks.
+
+    ``common`` and the rows of ``answers`` with a word hold how often words occur, their customers and their tables.
+    ``restaurant`` is the one by which pairs were dealt, ``parent`` has the customers sent by the pairs' tables.
+    """
+    norm = float(np.log10(restaurant.tokens + SMOOTHING * (restaurant.tables + 1)))
+    shared = chunks.sparkSession.sparkContext.broadcast((restaurant, parent, common, alphabet, model))
+
+    def add(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        restaurant, parent, common, alphabet, model = shared.value
+        chunk = texts.iloc[0]
+        words, tokens = chunk["words"], chunk["tokens"]
+        own = np.concatenate(answers[answers["task"] >= 0].sort_values("task")["own"].to_numpy())
+        facts = np.zeros((3, len(words)))
+        if len(restaurant.words):
+            at, known = look_up(restaurant.words, words)
+            facts[:, known] = common[:, at[known]]
+        rare = answers[answers["task"] < 0]
+        facts[:, np.searchsorted(words, rare["word"])] = rare[["n", "customers", "tables"]].to_numpy(np.float64).T
+        n, customers, tables = facts
+        pairs = deal(words, tokens, restaurant, tasks)
+        spelling = spell(chunk["names"], alphabet, model)
+        spelling = np.insert(spelling[:-1], np.searchsorted(words, END), spelling[-1])
+        base = parent.mix(customers, 10 ** spelling)
+        passed_on = (STRENGTH + PAIR_DISCOUNT * tables)[pairs.context] * base[pairs.word]
+        logs = np.log10((own + passed_on) / (STRENGTH + n[pairs.context]))
+        first = np.cumsum(chunk["sizes"]) - chunk["sizes"]
+        return pd.DataFrame({
+            "doc_id": chunk["doc_id"], "held_out": chunk["held_out"], "n_tokens": chunk["sizes"],
+            "n_known": np.add.reduceat((n > 0).astype(np.int64)[tokens], first),
+            "base_score": np.add.reduceat(np.log10(n + SMOOTHING)[tokens], first) - chunk["sizes"] * norm,
+            "score": np.add.reduceat(logs[pairs.of], first)})
 
-    return scored(text)
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+        add, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -262,39 +460,42 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     Words beyond the ``FREQUENT_WORDS`` commonest are joined with their counts;
     the commonest are broadcast, so no word can fill a partition.
     """
-    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    training = docs.where("not held_out")
-    counts = stored(count_words(training), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("words"), F.count("n").alias("distinct")).first()
-    ends = training.count()
-    train_tokens, vocabulary = total["words"] + ends, total["distinct"] + (ends > 0)
-    once, twice = (counts.where(F.col("n") == k).count() for k in (1, 2))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    restaurant = WordRestaurant(train_tokens, vocabulary, ends, max(0.1, once / max(1, once + 2 * twice)),
+    id_type = docs.schema["doc_id"].dataType
+    docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", held_out.alias("held_out"))
+    chunks = stored(read_chunks(docs), "chunks", rows_per_file=2)
+    tasks = 1 + chunks.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0] // TASK_CUSTOMERS
+    counts = stored(count_words(chunks), "word-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("n").alias("distinct"),
+                       F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0)).alias("ends")).first()
+    train_tokens, vocabulary, ends = total
+    commonest = lambda table: (table.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+                               .toPandas().sort_values("word"))
+    frequent = commonest(counts)
+    restaurant = WordRestaurant(train_tokens, vocabulary, ends, 0.0,
                                 frequent["word"].to_numpy(), frequent["n"].to_numpy(np.float64))
-    alphabet, model = train(training)
-
-    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out",
-                                scored_texts(docs["text"], docs.sparkSession, alphabet, model, restaurant)
-                                .alias("s")), "word-scores")
-    n = F.coalesce("n", F.lit(0))
-    chance = restaurant.mix(n.cast("double"), F.pow(F.lit(10.0), "spelling"), F.greatest,
-                            lambda known, one, spelling: F.when(known, one).otherwise(spelling))
-    rare = (scored.select("row", F.explode(F.arrays_zip("s.rare", "s.spelling")).alias("w"))
-            .select("row", F.col("w.rare").alias("word"), "w.spelling").join(counts, "word", "left")
-            .groupBy("row").agg(F.sum((n > 0).cast("long")).alias("rare_known"),
-                                F.sum(F.log10(n + SMOOTHING)).alias("rare_logs"),
-                                F.sum(F.log10(chance)).alias("rare_score")))
-    zero = F.lit(0)
-    tokens = F.col("s.n_words") + 1
-    norm = float(np.log10(train_tokens + SMOOTHING * (vocabulary + 1)))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", tokens.alias("n_tokens"),
-        (F.col("s.known") + F.coalesce("rare_known", zero) + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("s.log_counts") + F.coalesce("rare_logs", zero.cast("double"))
-         + float(np.log10(ends + SMOOTHING)) - tokens * norm).alias("base_score"),
-        (F.col("s.score") + F.coalesce("rare_score", zero.cast("double"))).alias("score"))
+    alphabet, model = train(docs.where("not held_out"))
+
+    seated = stored(seat(chunks, restaurant, tasks), "word-pairs")
+    none = F.lit(0.0)
+    words = stored(
+        seated.where("chunk < 0").select(F.explode(F.arrays_zip("words", "customers", "tables")).alias("w"))
+        .select(F.col("w.words").alias("word"), F.lit(0).cast("long").alias("n"), "w.customers", "w.tables")
+        .unionByName(counts.select("word", "n", none.alias("customers"), none.alias("tables")))
+        .groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n", "customers", "tables"))), "words")
+    sent = words.agg(F.coalesce(F.sum("customers"), none).alias("all"),
+                     *(F.count_if(F.round("customers") == k).alias(f"n{k}") for k in (1, 2))).first()
+    parent = replace(restaurant, tokens=sent["all"],
+                     discount=max(0.1, sent["n1"] / max(1, sent["n1"] + 2 * sent["n2"])))
+    common = commonest(words)[["n", "customers", "tables"]].to_numpy(np.float64).T
+    asked = seated.where("chunk >= 0")
+    nothing = F.lit(0).cast("long")
+    answers = (asked.select("chunk", "task", "own", nothing.alias("word"), nothing.alias("n"),
+                            none.alias("customers"), none.alias("tables"))
+               .unionByName(asked.select("chunk", F.explode("words").alias("word")).join(words, "word", "left")
+                            .na.fill(0).withColumns({"task": F.lit(-1), "own": F.array().cast("array<float>")})))
+    return add_up(chunks, answers, tasks, restaurant, parent, common, alphabet, model).select(
+        F.col("doc_id").cast(id_type), "held_out", "n_tokens", "n_known",
+        F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
